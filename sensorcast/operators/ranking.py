@@ -13,12 +13,18 @@ of a site, a small table next to the readings.
 from __future__ import annotations
 
 import re
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
+# The Python functions below run on executors; ship them by value so executors need
+# no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Loose names users type for the main steam-flow target, and the pattern they stand for.
 ALIASES = {
     "steam": r"steam|HX\d*_FLOW",
