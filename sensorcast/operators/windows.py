@@ -52,13 +52,16 @@ def add_rolling_means(df: DataFrame, keys: list[str], order: list[str], cols: li
 
 
 def sequence_windows(df: DataFrame, keys: list[str], order: list[str], features: list[str],
-                     label: str, length: int, horizon: int, ts: str = "ts") -> DataFrame:
+                     label: str, length: int, horizon: int, ts: str = "ts",
+                     end_extra: tuple = (), label_extra: tuple = ()) -> DataFrame:
     """Windows of ``length`` consecutive rows labelled with ``label`` ``horizon`` rows after
     the window's last row (``horizon = 0``: the last row itself).
 
     Output: keys, end_ts (last row's time), label_ts, x (list of rows, each the list of
     feature values in the given order), label. Only full windows whose label row exists are
     kept, so a series of n rows gives max(0, n - length - horizon + 1) windows.
+    ``end_extra`` columns are carried from the window's last row and ``label_extra`` columns
+    from its label row.
     """
     w = series_window(keys, order)
     frame = w.rowsBetween(1 - length, 0)
@@ -67,7 +70,10 @@ def sequence_windows(df: DataFrame, keys: list[str], order: list[str], features:
                     F.collect_list(row).over(frame).alias("x"),
                     (F.lead(ts, horizon).over(w) if horizon else F.col(ts)).alias("label_ts"),
                     (F.lead(label, horizon).over(w) if horizon else F.col(label))
-                    .cast("double").alias("label"))
+                    .cast("double").alias("label"),
+                    *[F.col(c) for c in end_extra],
+                    *[(F.lead(c, horizon).over(w) if horizon else F.col(c)).alias(c)
+                      for c in label_extra])
     return out.where((F.size("x") == length) & F.col("label_ts").isNotNull())
 
 

@@ -23,6 +23,8 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
 }
+# Local sessions run the whole job in the driver JVM.
+LOCAL_DRIVER_MEMORY = "16g"
 
 
 def build_session(master: str | None = None, app_name: str = "sensorcast",
@@ -32,6 +34,8 @@ def build_session(master: str | None = None, app_name: str = "sensorcast",
     if master:
         builder = builder.master(master)
     settings = dict(DEFAULT_CONF)
+    if master and master.startswith("local"):
+        settings["spark.driver.memory"] = LOCAL_DRIVER_MEMORY
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings.update(conf or {})
