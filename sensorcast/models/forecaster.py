@@ -14,7 +14,6 @@ trial is an ordinary Spark job, so trials share the cluster rather than the driv
 from __future__ import annotations
 
 import json
-import math
 import os
 import random
 from concurrent.futures import ThreadPoolExecutor
@@ -26,6 +25,8 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorcast.session import materialize
+
 FEATURES = "features"
 RESIDUAL = "residual"
 VALIDATION = "is_validation"
@@ -77,16 +78,12 @@ def summary_window_vector(x: str = "x", extra: list[str] | None = None) -> Colum
 
 def sized_for_training(df: DataFrame, rows_per_partition: int = WINDOWS_PER_PARTITION
                        ) -> DataFrame:
-    """Persist a training frame in as many partitions as its size needs.
+    """Checkpoint and cache a training frame in as many partitions as its size needs.
 
     Iterative learners run one job per iteration over every partition; small frames left
     at the shuffle default pay that overhead many times over, large ones keep their width.
     """
-    n = df.count()
-    parts = max(1, math.ceil(n / rows_per_partition))
-    if parts < df.rdd.getNumPartitions():
-        df = df.coalesce(parts)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    return materialize(df, rows_per_partition).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def regressor(params: dict, seed: int, max_iter: int, validation: bool) -> GBTRegressor:

@@ -182,3 +182,68 @@ def write_holdout_report(spark: SparkSession, base_dir: str, out_dir: str) -> No
     table = feature_table(spark, base_dir)
     drift_table(table, double_columns(table)).write.mode("overwrite").parquet(
         os.path.join(out_dir, "drift"))
+
+
+# Reference SQL (DuckDB dialect) over the raw tables registered under their own names.
+# Each states the same result as the job of the same name, for comparison in tests.
+
+PAIRS_SQL_PREFIX = """
+WITH f AS (
+  SELECT site_id, try_strptime(trim(date_time), '%Y-%m-%d %H:%M:%S') AS ts,
+         CASE WHEN isnan(energy_consumed_hourly_kw) THEN NULL ELSE energy_consumed_hourly_kw END AS a_hourly,
+         CASE WHEN isnan(daily_max_energy) THEN NULL ELSE daily_max_energy END AS a_daily,
+         CASE WHEN isnan(tomorrow_max_energy) THEN NULL ELSE tomorrow_max_energy END AS a_tomorrow
+  FROM feature_table),
+m AS (
+  SELECT model_name, site_id, try_strptime(trim(date_time), '%Y-%m-%d %H:%M:%S') AS ts,
+         predicted AS p, coalesce(target_hint, 'hourly') AS hint
+  FROM model_forecasts),
+pairs AS (
+  SELECT m.model_name, m.site_id, m.ts, m.p, m.hint,
+         CASE m.hint WHEN 'hourly' THEN f.a_hourly WHEN 'daily' THEN f.a_daily
+                     WHEN 'tomorrow' THEN f.a_tomorrow END AS a
+  FROM m JOIN f ON m.site_id = f.site_id AND m.ts = f.ts)
+"""
+
+MEAN_SQUARED_ERROR_SQL = PAIRS_SQL_PREFIX + """
+SELECT model_name,
+       count(*) FILTER (WHERE isfinite(p) AND isfinite(a)) AS n,
+       avg((p - a) * (p - a)) FILTER (WHERE isfinite(p) AND isfinite(a)) AS mse
+FROM pairs GROUP BY model_name
+"""
+
+REGRESSION_METRICS_SQL = PAIRS_SQL_PREFIX + """
+, ok AS (SELECT model_name, site_id, p, a, p - a AS e FROM pairs
+         WHERE isfinite(p) AND isfinite(a))
+SELECT model_name, site_id, count(*) AS n, sqrt(avg(e * e)) AS rmse, avg(abs(e)) AS mae,
+       100 * avg(abs(e) / greatest(abs(a), 1e-9)) AS mape,
+       CASE WHEN count(*) < 2 THEN NULL
+            WHEN max(a) = min(a) THEN CASE WHEN sum(e * e) = 0 THEN 1.0 ELSE 0.0 END
+            ELSE 1 - sum(e * e) / (count(*) * var_pop(a)) END AS r2
+FROM ok GROUP BY model_name, site_id
+"""
+
+SAFE_CORRELATION_SQL = PAIRS_SQL_PREFIX + """
+, ok AS (SELECT model_name, site_id, p, a FROM pairs WHERE isfinite(p) AND isfinite(a))
+SELECT model_name, site_id, count(*) AS n,
+       CASE WHEN count(*) < 2 OR max(p) = min(p) OR max(a) = min(a) THEN NULL
+            ELSE covar_pop(p, a) / (stddev_pop(p) * stddev_pop(a)) END AS r
+FROM ok GROUP BY model_name, site_id
+"""
+
+TOLERANCE_ACCURACY_SQL = PAIRS_SQL_PREFIX + """
+SELECT model_name, count(*) AS n,
+  100.0 * count(*) FILTER (WHERE a <> 0 AND abs(p - a) / a * 100 < 15) / count(*) AS acc_raw,
+  100.0 * count(*) FILTER (WHERE abs(p - a) / (CASE WHEN a = 0 THEN 1e-6 ELSE a END) * 100 < 15)
+        / count(*) AS acc_epsilon,
+  100.0 * count(*) FILTER (WHERE NOT isnan(p)
+                           AND abs(p - a) <= 0.15 * greatest(abs(a), 1e-8)) / count(*) AS acc_magnitude,
+  100.0 * count(*) FILTER (WHERE NOT isnan(p) AND abs(p - a) <=
+                           CASE hint WHEN 'hourly' THEN 15 ELSE 150 END) / count(*) AS acc_absolute
+FROM pairs GROUP BY model_name
+"""
+
+ALL_FINITE_SQL = """
+SELECT model_name, coalesce(bool_and(coalesce(isfinite(predicted), false)), false) AS finite
+FROM model_forecasts GROUP BY model_name
+"""

@@ -241,3 +241,64 @@ def drift_table(table: DataFrame, cols: list[str], test_ratio: float = 0.1) -> D
                for c in cols]
     return wide.select(*KEYS, F.explode(F.array(*structs)).alias("_d")).select(
         *KEYS, "_d.feature", *[f"_d.{f}" for f in fields])
+
+
+# Reference SQL (DuckDB dialect) over the raw tables registered under their own names.
+# Each states the same result as the job of the same name, for comparison in tests.
+
+FEATURE_TABLE_DOUBLES = (
+    "energy_consumed_hourly_kw", "daily_max_energy", "tomorrow_max_energy", "energy_in",
+    "energy_out", "energy_consumed", "condensate_temperature", "pressure_trend", "out_humi",
+    "gust_speed", "daily_gust", "uvi", "solar_rad", "event_rain", "rain_of_hourly",
+    "hr0_temperature", "hr24_temperature", "hr24_humidity", "hr24_wind_speed",
+    "hr24_wind_direction", "hr24_cloud_amount", "tomorrow_temperature_1_day_ago", "occupancy")
+
+PARSED_FEATURE_TABLE_SQL = """
+WITH t AS (
+  SELECT *, try_strptime(trim(date_time), '%Y-%m-%d %H:%M:%S') AS ts,
+         CASE WHEN isnan(energy_consumed_hourly_kw) THEN NULL
+              ELSE energy_consumed_hourly_kw END AS energy
+  FROM feature_table)
+"""
+
+OPERATING_HOURS_SQL = PARSED_FEATURE_TABLE_SQL + """
+SELECT row_no, site_id, ts FROM t WHERE ts IS NOT NULL AND hour(ts) >= 5
+"""
+
+COMPLETE_CASES_SQL = PARSED_FEATURE_TABLE_SQL + """
+SELECT row_no, site_id, ts FROM t
+WHERE ts IS NOT NULL AND """ + " AND ".join(
+    f"coalesce(isfinite({c}), false)" for c in FEATURE_TABLE_DOUBLES) + "\n"
+
+LAG_FEATURES_SQL = PARSED_FEATURE_TABLE_SQL + """
+SELECT row_no,
+       lag(energy, 1) OVER w AS energy_lag1,
+       lag(energy, 24) OVER w AS energy_lag24
+FROM t WHERE ts IS NOT NULL
+WINDOW w AS (PARTITION BY site_id ORDER BY ts, row_no)
+"""
+
+ROLLING_MEANS_SQL = PARSED_FEATURE_TABLE_SQL + """
+SELECT row_no,
+  CASE WHEN count(energy) OVER w3 >= 1 THEN avg(energy) OVER w3 END AS energy_roll3,
+  CASE WHEN count(energy) OVER w6 >= 2 THEN avg(energy) OVER w6 END AS energy_roll6,
+  CASE WHEN count(energy) OVER w12 >= 4 THEN avg(energy) OVER w12 END AS energy_roll12,
+  CASE WHEN count(energy) OVER w24 >= 8 THEN avg(energy) OVER w24 END AS energy_roll24
+FROM t WHERE ts IS NOT NULL
+WINDOW w3 AS (PARTITION BY site_id ORDER BY ts, row_no ROWS BETWEEN 2 PRECEDING AND CURRENT ROW),
+       w6 AS (PARTITION BY site_id ORDER BY ts, row_no ROWS BETWEEN 5 PRECEDING AND CURRENT ROW),
+       w12 AS (PARTITION BY site_id ORDER BY ts, row_no ROWS BETWEEN 11 PRECEDING AND CURRENT ROW),
+       w24 AS (PARTITION BY site_id ORDER BY ts, row_no ROWS BETWEEN 23 PRECEDING AND CURRENT ROW)
+"""
+
+_LONG_FEATURES = """
+long AS (UNPIVOT INCLUDE NULLS (SELECT site_id, """ + ", ".join(FEATURE_TABLE_DOUBLES) + """ FROM feature_table)
+         ON """ + ", ".join(FEATURE_TABLE_DOUBLES) + """ INTO NAME feature VALUE x)
+"""
+
+FIT_SCALER_SQL = "WITH" + _LONG_FEATURES + """
+, v AS (SELECT site_id, feature, CASE WHEN isnan(x) THEN NULL ELSE x END AS x FROM long)
+SELECT site_id, feature, count(x) AS n, avg(x) AS mean,
+       CASE WHEN stddev_pop(x) = 0 THEN 1.0 ELSE stddev_pop(x) END AS scale
+FROM v GROUP BY site_id, feature
+"""

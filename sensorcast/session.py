@@ -69,6 +69,23 @@ def checkpoint_root(spark: SparkSession) -> str:
     return configured.rstrip("/")
 
 
+def materialize(df, rows_per_partition: int = 20_000):
+    """Checkpoint ``df`` into the shared work folder, in as many partitions as its size needs.
+
+    Cuts the lineage of a frame that is read many times (iterative fits, searches), so
+    later jobs neither recompute it nor re-plan its long logical plan, and survives the
+    loss of an executor because the checkpoint lives on shared storage.
+    """
+    import math
+
+    checkpoint_root(df.sparkSession)
+    n = df.count()
+    parts = max(1, math.ceil(n / rows_per_partition))
+    if parts < df.rdd.getNumPartitions():
+        df = df.coalesce(parts)
+    return df.checkpoint(eager=True)
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unique folder path under the shared work folder for one run's output."""
     return os.path.join(checkpoint_root(spark), f"{label}-{uuid.uuid4().hex[:12]}")
