@@ -103,8 +103,11 @@ def with_residual(df: DataFrame, label: str = "label_z", anchor: str = "anchor_z
 
 def fit(train: DataFrame, params: dict, seed: int = 42, max_iter: int = 30,
         validation: DataFrame | None = None) -> GBTRegressionModel:
-    """Fit on ``train`` (features, label_z, anchor_z); stop early on ``validation`` rows."""
+    """Fit on ``train`` (features, label_z, anchor_z); stop early on ``validation`` rows
+    when there are any."""
     data = with_residual(train).withColumn(VALIDATION, F.lit(False))
+    if validation is not None and validation.limit(1).count() == 0:
+        validation = None
     if validation is not None:
         data = data.unionByName(with_residual(validation).withColumn(VALIDATION, F.lit(True)))
     return regressor(params, seed, max_iter, validation is not None).fit(data)

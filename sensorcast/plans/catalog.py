@@ -58,8 +58,8 @@ def score_bundles(spark: SparkSession, p: training.Prepared, bundle_paths: list[
             scored = training.unscale(p, fc.predict(bundle.model, test))
             pred, act = F.col("prediction"), F.col("label_raw")
             r = scored.agg(F.count(F.lit(1)).alias("n"), F.avg(F.pow(pred - act, 2)).alias("mse"),
-                           (100.0 * F.count_if(magnitude_hit(pred, act)) / F.count(F.lit(1)))
-                           .alias("acc")).first()
+                           (100.0 * F.try_divide(F.count_if(magnitude_hit(pred, act)),
+                                                 F.count(F.lit(1)))).alias("acc")).first()
             rows.append((path, "scored", None, r["n"], r["mse"], r["acc"]))
         except Exception as exc:  # an unreadable model is reported and skipped
             rows.append((path, "failed", type(exc).__name__, 0, None, None))

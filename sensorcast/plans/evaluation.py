@@ -43,10 +43,11 @@ def mean_squared_error(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def safe_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Pearson correlation of predictions with actuals per model and site."""
+    """Pearson correlation of predictions with actuals per model and site with a pair."""
     pairs = prediction_pairs(spark, base_dir)
     return pairs.groupBy("model_name", "site_id").agg(
-        F.count_if(M.finite_pair()).alias("n"), M.correlation_agg().alias("r"))
+        F.count_if(M.finite_pair()).alias("n"), M.correlation_agg().alias("r")).where(
+        F.col("n") > 0)
 
 
 def tolerance_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -292,8 +292,10 @@ WINDOW w3 AS (PARTITION BY site_id ORDER BY ts, row_no ROWS BETWEEN 2 PRECEDING
 """
 
 _LONG_FEATURES = """
-long AS (UNPIVOT INCLUDE NULLS (SELECT site_id, """ + ", ".join(FEATURE_TABLE_DOUBLES) + """ FROM feature_table)
-         ON """ + ", ".join(FEATURE_TABLE_DOUBLES) + """ INTO NAME feature VALUE x)
+long AS (
+""" + "\n  UNION ALL\n".join(
+    f"  SELECT site_id, '{c}' AS feature, {c} AS x FROM feature_table"
+    for c in FEATURE_TABLE_DOUBLES) + """)
 """
 
 FIT_SCALER_SQL = "WITH" + _LONG_FEATURES + """

@@ -126,7 +126,8 @@ def train_forecaster_from_raw(spark: SparkSession, base_dir: str,
     per site its counts and the test errors of the best model.
 
     Writes the trial log, the model bundle (model, scaler statistics, manifest), the run
-    summary and the source coverage to ``out_dir``. Fails when no trial finished.
+    summary and the source coverage to ``out_dir``. Fails when no trial finished; when no
+    site has a training window, no site is trained and the sites are listed as untrained.
     """
     out_dir = out_dir or scratch_path(spark, "raw-training")
     p, counts, used, targets = prepared_raw(spark, base_dir)
@@ -138,6 +139,12 @@ def train_forecaster_from_raw(spark: SparkSession, base_dir: str,
         err = scored.agg(F.sqrt(F.avg(F.pow(F.col("prediction") - F.col("label_raw"), 2)))).first()[0]
         return err, model
 
+    schema = ("site_id long, target_point string, n_samples long, n_windows long, n_train long, "
+              "n_val long, n_test long, best_trial int, test_rmse double, test_mae double")
+    if train.limit(1).count() == 0:
+        counts.write.mode("overwrite").json(os.path.join(out_dir, "untrained_sites"))
+        p.windows.unpersist()
+        return spark.createDataFrame([], schema)
     results = fc.run_trials(fc.draw_trials(12, 42), run_one)
     for result in results:
         fc.append_trial_log(spark, os.path.join(out_dir, "trials"), result)

@@ -213,8 +213,8 @@ def grid_search(spark: SparkSession, base_dir: str) -> DataFrame:
             "prediction_z", F.col("anchor_z") + F.col("delta")))
         row = scored.agg(
             F.avg(F.pow(F.col("prediction") - F.col("label_raw"), 2)).alias("mse"),
-            (100.0 * F.count_if(raw_hit(F.col("prediction"), F.col("label_raw"), 10.0))
-             / F.count(F.lit(1))).alias("acc")).first()
+            (100.0 * F.try_divide(F.count_if(raw_hit(F.col("prediction"), F.col("label_raw"), 10.0)),
+                                  F.count(F.lit(1)))).alias("acc")).first()
         return (row["mse"], row["acc"]), None
 
     results = fc.run_trials([{"cfg": c, "budget": b} for c, b in jobs], run_one)
