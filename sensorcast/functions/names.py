@@ -14,7 +14,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sensorcast.functions.timeparse import trim_text
+from sensorcast.functions.binding import trim_text
 
 _NON_WORD_RUN = r"[^\p{L}\p{N}_]+"
 _TRAILING_UNDERSCORES = r"_+$"

@@ -12,26 +12,31 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorcast.functions.timeparse import trim_text
+from sensorcast.functions.binding import trim_text, with_bound
 
 NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 
 
+def _parsed_number(trimmed: Column) -> Column:
+    return F.when(trimmed.rlike(NUMBER_PATTERN), trimmed.try_cast("double"))
+
+
 def coerce_numeric(text: Column) -> Column:
     """Double value of number text; null for junk, blanks, NaN and infinities.
 
-    The trimmed text and the cast value are each bound once through single-element
-    ``transform`` lambdas, so the expression stays cheap wherever Catalyst copies it.
+    A plain expression for ad-hoc use; jobs over whole tables use :func:`with_numbers`,
+    which evaluates the match and the cast once per row.
     """
-    def with_text(t):
-        value = F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
-        return F.transform(F.array(value), finite_or_null)[0]
-    return F.transform(F.array(trim_text(text)), with_text)[0]
+    return finite_or_null(_parsed_number(trim_text(text)))
 
 
 def with_numbers(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
     """Add one coerced double column per ``{output: text column}``."""
-    return df.withColumns({out: coerce_numeric(F.col(src)) for out, src in mapping.items()})
+    raw = {out: f"__raw_{out}" for out in mapping}
+    bound = with_bound(df, {raw[out]: _parsed_number(trim_text(F.col(src)))
+                            for out, src in mapping.items()})
+    return bound.withColumns({out: finite_or_null(F.col(raw[out])) for out in mapping}) \
+        .drop(*raw.values())
 
 
 def finite_or_null(col: Column) -> Column:

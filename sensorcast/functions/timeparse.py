@@ -15,7 +15,8 @@ The four shapes are disjoint, so a text that has a layout's shape but an impossi
 does not fall through to a later layout.
 
 Every row costs one trim, at most four shape tests and one split; the fields are then
-picked by layout number.
+picked by layout number. ``with_parsed_time`` binds each stage once per row (see
+:mod:`sensorcast.functions.binding`), so filtering on the parsed time does not parse again.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sensorcast.functions.binding import trim_text, with_bound
+
 # Shape of each layout, in the order they are tried (layout number = position + 1).
 LAYOUT_PATTERNS = (
     r"^\d{4}-\d{1,2}-\d{1,2} \d{1,2}:[0-5]\d:[0-5]\d$",
@@ -42,15 +45,9 @@ FIELD_POSITIONS = {
     "second": (6, 0, 0, 0),
 }
 
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
 _FIELD_SEPARATORS = r"[-/: ]"
 
 
-def trim_text(col: Column) -> Column:
-    """Remove leading and trailing white space, Unicode spaces and tabs included."""
-    return F.regexp_replace(col, _EDGE_SPACE, "")
-
-
 def layout_of_trimmed(t: Column) -> Column:
     """Layout number 1-4 whose shape matches already-trimmed text, else 0."""
     expr = F.lit(0)
@@ -76,26 +73,19 @@ def timestamp_from_fields(parts: Column, layout: Column) -> Column:
 
 
 def _parsed(text: Column) -> Column:
-    """Struct of (ts, layout) for one time text.
-
-    The trimmed text and its split fields are bound once through single-element
-    ``transform`` lambdas, so the expression stays cheap even where Catalyst copies it into
-    a pushed-down filter.
-    """
-    def with_text(t):
-        fields = F.struct(layout_of_trimmed(t).alias("layout"),
-                          F.split(t, _FIELD_SEPARATORS).alias("parts"))
-
-        def with_fields(f):
-            ts = timestamp_from_fields(f["parts"], f["layout"])
-            return F.struct(ts.alias("ts"),
-                            F.when(ts.isNull(), F.lit(0)).otherwise(f["layout"]).alias("layout"))
-        return F.transform(F.array(fields), with_fields)[0]
-    return F.transform(F.array(trim_text(text)), with_text)[0]
+    """Struct of (ts, layout) for one time text, as a single column expression."""
+    t = trim_text(text)
+    layout = layout_of_trimmed(t)
+    ts = timestamp_from_fields(F.split(t, _FIELD_SEPARATORS), layout)
+    return F.struct(ts.alias("ts"), F.when(ts.isNull(), F.lit(0)).otherwise(layout).alias("layout"))
 
 
 def parse_timestamp(text: Column) -> Column:
-    """Naive timestamp of an export time text, null when no layout reads it."""
+    """Naive timestamp of an export time text, null when no layout reads it.
+
+    A plain expression for ad-hoc use; jobs over whole tables use :func:`with_parsed_time`,
+    which evaluates every stage once per row.
+    """
     return _parsed(text)["ts"]
 
 
@@ -107,12 +97,15 @@ def parsed_layout(text: Column) -> Column:
 def with_parsed_time(df: DataFrame, text_col: str, ts_col: str = "ts",
                      layout_col: str | None = None) -> DataFrame:
     """Add ``ts_col`` parsed from ``text_col`` (and optionally the layout that read it)."""
+    text, layout, parts = (f"__{ts_col}_{s}" for s in ("text", "layout", "parts"))
+    out = df.withColumn(text, trim_text(F.col(text_col)))
+    out = with_bound(out, {layout: layout_of_trimmed(F.col(text)),
+                           parts: F.split(F.col(text), _FIELD_SEPARATORS)})
+    out = with_bound(out, {ts_col: timestamp_from_fields(F.col(parts), F.col(layout))})
     if layout_col:
-        tmp = f"__{ts_col}_parsed"
-        out = df.withColumn(tmp, _parsed(F.col(text_col)))
-        return out.withColumns({ts_col: F.col(f"{tmp}.ts"),
-                                layout_col: F.col(f"{tmp}.layout")}).drop(tmp)
-    return df.withColumn(ts_col, parse_timestamp(F.col(text_col)))
+        out = out.withColumn(layout_col,
+                             F.when(F.col(ts_col).isNull(), F.lit(0)).otherwise(F.col(layout)))
+    return out.drop(text, layout, parts)
 
 
 def hour_start(ts: Column) -> Column:

@@ -101,15 +101,23 @@ def with_residual(df: DataFrame, label: str = "label_z", anchor: str = "anchor_z
     return df.withColumn(RESIDUAL, F.col(label) - F.col(anchor))
 
 
+def labelled(df: DataFrame) -> DataFrame:
+    """Windows whose residual is a number; a window without a label or anchor (a series
+    whose statistics are undefined) cannot be learned from."""
+    return with_residual(df).where(F.col(RESIDUAL).isNotNull() & ~F.isnan(RESIDUAL))
+
+
 def fit(train: DataFrame, params: dict, seed: int = 42, max_iter: int = 30,
         validation: DataFrame | None = None) -> GBTRegressionModel:
     """Fit on ``train`` (features, label_z, anchor_z); stop early on ``validation`` rows
     when there are any."""
-    data = with_residual(train).withColumn(VALIDATION, F.lit(False))
-    if validation is not None and validation.limit(1).count() == 0:
-        validation = None
+    data = labelled(train).withColumn(VALIDATION, F.lit(False))
+    if validation is not None:
+        validation = labelled(validation)
+        if validation.limit(1).count() == 0:
+            validation = None
     if validation is not None:
-        data = data.unionByName(with_residual(validation).withColumn(VALIDATION, F.lit(True)))
+        data = data.unionByName(validation.withColumn(VALIDATION, F.lit(True)))
     return regressor(params, seed, max_iter, validation is not None).fit(data)
 
 

@@ -197,7 +197,7 @@ def grid_search(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every configuration of a 27-point linear grid at budgets of 10 and 50 iterations,
     scored by hold-out mse and the raw 10% accuracy."""
     p = horizon_prepared(spark, base_dir)
-    train = fc.with_residual(_split(p, "train"))
+    train = fc.labelled(_split(p, "train"))
     test = _split(p, "test")
     configs = fc.grid(LINEAR_GRID)
     jobs = [(cfg, budget) for cfg in configs for budget in GRID_BUDGETS]

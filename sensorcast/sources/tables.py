@@ -3,6 +3,13 @@
 A data folder holds one Parquet dataset per export (``point_log.parquet``,
 ``forecast_feed.parquet``, ...). Scans are lazy; projections and filters applied later are
 pushed into the Parquet reader by Catalyst.
+
+Every row of an export is parsed with regular expressions, which makes the scan stage CPU
+bound. A large dataset stored in few files and row groups is planned into fewer scan tasks
+than the session has cores, and then most cores idle while one task parses everything.
+Such a scan is spread round-robin over the cores before parsing. The check compares the
+planned partitions with the default parallelism, so on a cluster reading many files the
+scan is left as it is and no shuffle is added.
 """
 
 from __future__ import annotations
@@ -19,9 +26,30 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
+# Datasets smaller than this are parsed faster in their own few tasks than after a shuffle.
+SPREAD_MIN_BYTES = 4 << 20
+
+
+def dataset_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes stored under ``path``, on whatever file system holds it."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(jpath).getLength())
+
+
+def spread_narrow_scan(df: DataFrame, path: str) -> DataFrame:
+    """``df`` spread round-robin over the cores when a large dataset scans in few tasks."""
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores or dataset_bytes(spark, path) < SPREAD_MIN_BYTES:
+        return df
+    return df.repartition(cores)
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Scan one export table of ``base_dir``."""
-    return spark.read.parquet(table_path(base_dir, name))
+    path = table_path(base_dir, name)
+    return spread_narrow_scan(spark.read.parquet(path), path)
 
 
 def read_csv_export(spark: SparkSession, path: str) -> DataFrame:
