@@ -265,7 +265,7 @@ def repeated_fits(spark: SparkSession, p: Prepared, n_runs: int = N_RUNS,
             raise RuntimeError(f"run {r.trial} failed: {r.params}")
         s = unscale(p, fc.predict(r.model, test)).withColumn("run_id", F.lit(r.trial))
         scored = s if scored is None else scored.unionByName(s)
-        curve = r.model.evaluateEachIteration(fc.with_residual(train), "squared")
+        curve = r.model.evaluateEachIteration(fc.labelled(train), "squared")
         losses += [(r.trial, i + 1, float(v)) for i, v in enumerate(curve)]
     loss_df = spark.createDataFrame(losses, "run_id int, iteration int, loss double")
     return Runs(p, scored.select("run_id", *KEYS, "end_ts", "prediction", "label_raw"), loss_df)

@@ -166,3 +166,11 @@ def test_results_do_not_depend_on_partitioning(spark, sf0001):
                        | (F.abs(F.col("m2") - F.col("mean_value")) > 1e-9)
                        | (F.col("n2") != F.col("n_readings")))
     assert bad.count() == 0
+
+
+def test_labelled_windows_skip_missing_labels_and_anchors(spark):
+    from sensorcast.models import forecaster as fc
+    rows = [(1, 0.5, 0.1), (2, None, 0.1), (3, float("nan"), 0.2), (4, 1.0, None), (5, -1.0, 0.0)]
+    df = spark.createDataFrame(rows, "id int, label_z double, anchor_z double")
+    kept = sorted((r.id, r.residual) for r in fc.labelled(df).collect())
+    assert kept == [(1, 0.4), (5, -1.0)]
