@@ -30,8 +30,6 @@ from sensorcast.session import materialize
 FEATURES = "features"
 RESIDUAL = "residual"
 VALIDATION = "is_validation"
-# Windows per partition of a persisted training frame (a flattened 24 x 20 window is ~4 KB).
-WINDOWS_PER_PARTITION = 20_000
 
 # The searched settings: three values each of tree depth, learning rate and row sampling.
 SEARCH_SPACE = {
@@ -76,14 +74,14 @@ def summary_window_vector(x: str = "x", extra: list[str] | None = None) -> Colum
     return array_to_vector(F.concat(*parts))
 
 
-def sized_for_training(df: DataFrame, rows_per_partition: int = WINDOWS_PER_PARTITION
-                       ) -> DataFrame:
-    """Checkpoint and cache a training frame in as many partitions as its size needs.
+def sized_for_training(df: DataFrame) -> DataFrame:
+    """Save a training frame to the shared work folder and cache what is read back.
 
-    Iterative learners run one job per iteration over every partition; small frames left
-    at the shuffle default pay that overhead many times over, large ones keep their width.
+    Iterative learners run one job per iteration over every partition; the saved table is
+    read in partitions sized by its bytes, so small frames are not spread thin over the
+    shuffle default and large ones keep their width.
     """
-    return materialize(df, rows_per_partition).persist(StorageLevel.MEMORY_AND_DISK)
+    return materialize(df, "windows").persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def regressor(params: dict, seed: int, max_iter: int, validation: bool) -> GBTRegressor:

@@ -20,7 +20,7 @@ from sensorcast.plans.features import (HOURLY_TARGET, KEYS, ORDER, PEAK_TARGET,
                                        double_columns, drift_table, feature_table,
                                        input_features)
 from sensorcast.functions.bands import accuracy_band
-from sensorcast.session import scratch_path
+from sensorcast.session import materialize, scratch_path
 
 PEAK_ANCHOR = "daily_max_energy"
 N_TRIALS = 12
@@ -151,11 +151,11 @@ def predict_windows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _materialized(spark: SparkSession, result: DataFrame, prepared: Prepared) -> DataFrame:
-    """Bring a small per-run or per-site result to a local relation and release the
+    """Save a per-run or per-site result to the shared work folder, then release the
     persisted windows it was computed from."""
-    rows = result.collect()
+    saved = materialize(result, "scores")
     prepared.windows.unpersist()
-    return spark.createDataFrame(rows, result.schema)
+    return saved
 
 
 def _rmse(df: DataFrame) -> float | None:

@@ -69,21 +69,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     return configured.rstrip("/")
 
 
-def materialize(df, rows_per_partition: int = 20_000):
-    """Checkpoint ``df`` into the shared work folder, in as many partitions as its size needs.
-
-    Cuts the lineage of a frame that is read many times (iterative fits, searches), so
-    later jobs neither recompute it nor re-plan its long logical plan, and survives the
-    loss of an executor because the checkpoint lives on shared storage.
+def materialize(df, label: str = "frame"):
+    """Write ``df`` as a Parquet table under the shared work folder and return it read back.
+
+    Cuts the lineage of a frame that is read many times (several aggregates of one parsed
+    export, iterative fits, searches): later jobs neither recompute it nor re-plan its long
+    logical plan. The frame is computed exactly once, stored columnar and compressed, and
+    read back in partitions sized by the file reader, so a small frame comes back in few
+    partitions and a large one keeps its width. The table lives on shared storage and so
+    survives the loss of an executor.
     """
-    import math
-
-    checkpoint_root(df.sparkSession)
-    n = df.count()
-    parts = max(1, math.ceil(n / rows_per_partition))
-    if parts < df.rdd.getNumPartitions():
-        df = df.coalesce(parts)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, label)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
