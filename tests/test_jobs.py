@@ -110,3 +110,30 @@ def test_merge_batches_equals_ingest_and_is_idempotent(spark, sf0001):
 
 def test_incremental_job_runs(spark, sf0001):
     assert incremental.merge_point_log_batches(spark, sf0001).count() > 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_hourly_gas_use_matches_a_plain_loop(spark, data_root, folder):
+    from collections import defaultdict
+
+    from test_operators import _brute_steps
+    base = os.path.join(data_root, folder)
+    gas = sources.read_gas_meter(spark, base).toPandas()
+    want = defaultdict(lambda: [0.0, 0, 0, 0])
+    for site, part in gas.groupby("site_id"):
+        rows = [(r.gas_read_id, r.ts, None if pd.isna(r.gas_meter_readings)
+                 else float(r.gas_meter_readings)) for r in part.itertuples()]
+        for ts, step, rollover, reset in _brute_steps(rows):
+            cell = want[(site, pd.Timestamp(ts).floor("h").to_pydatetime())]
+            cell[0] += step or 0.0
+            cell[1] += step is not None
+            cell[2] += rollover
+            cell[3] += reset
+    got = {(r.site_id, r.hour): r for r in sources.hourly_gas_use(spark, base).collect()}
+    assert set(got) == set(want)
+    for key, (use, n, rolls, resets) in want.items():
+        r = got[key]
+        assert (r.n_steps, r.n_rollovers, r.n_resets) == (n, rolls, resets)
+        assert (r.gas_use is None) == (n == 0)
+        if n:
+            assert r.gas_use == pytest.approx(use, rel=1e-9, abs=1e-6)

@@ -174,3 +174,41 @@ def test_labelled_windows_skip_missing_labels_and_anchors(spark):
     df = spark.createDataFrame(rows, "id int, label_z double, anchor_z double")
     kept = sorted((r.id, r.residual) for r in fc.labelled(df).collect())
     assert kept == [(1, 0.4), (5, -1.0)]
+
+
+def _brute_steps(rows, turn=1_000_000.0):
+    """Register steps by a plain loop over (id, ts, value) rows of one series."""
+    out, prev = [], None
+    for _, ts, v in sorted(rows, key=lambda r: (r[1], r[0])):
+        if v is None:
+            continue
+        if prev is not None:
+            raw = v - prev
+            if raw < 0 and raw + turn <= turn / 2:
+                out.append((ts, raw + turn, True, False))
+            elif raw < 0:
+                out.append((ts, None, False, True))
+            else:
+                out.append((ts, raw, False, False))
+        prev = v
+    return out
+
+
+def test_register_steps_match_a_plain_loop(spark):
+    from sensorcast.operators.meters import hourly_use, register_steps
+    # Made-up register readings: a rollover, a reset, an unreadable value, a repeated time.
+    rows = [(1, T0, 999990.0), (2, T0 + timedelta(minutes=30), 999998.5),
+            (3, T0 + timedelta(hours=1), 3.5), (4, T0 + timedelta(hours=1, minutes=30), None),
+            (5, T0 + timedelta(hours=2), 10.0), (6, T0 + timedelta(hours=2), 12.0),
+            (7, T0 + timedelta(hours=3), 5.0), (8, T0 + timedelta(hours=3, minutes=30), 7.25)]
+    df = spark.createDataFrame([(1, i, ts, v) for i, ts, v in rows],
+                               "site_id long, rid long, ts timestamp_ntz, v double")
+    steps = register_steps(df, ["site_id"], "v", order_tiebreak="rid")
+    got = sorted((r.ts, r.step, r.rollover, r.reset) for r in steps.collect())
+    assert got == sorted(_brute_steps(rows))
+    hours = {r.hour: r for r in hourly_use(steps, ["site_id"]).collect()}
+    assert hours[T0 + timedelta(hours=1)].use == pytest.approx(5.0)
+    assert hours[T0 + timedelta(hours=1)].n_rollovers == 1
+    assert hours[T0 + timedelta(hours=2)].use == pytest.approx(8.5)
+    assert hours[T0 + timedelta(hours=3)].use == pytest.approx(2.25)
+    assert hours[T0 + timedelta(hours=3)].n_resets == 1
