@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sensorcast.models import forecaster as fc
 from sensorcast.operators.metrics import magnitude_hit
 from sensorcast.plans import training
-from sensorcast.session import scratch_path
+from sensorcast.session import materialize, scratch_path
 from sensorcast.sources import readers
 from sensorcast.sources.first_available import first_available
 
@@ -82,6 +82,6 @@ def score_models(spark: SparkSession, base_dir: str) -> DataFrame:
         paths.append(path)
     paths.append(os.path.join(root, "model-missing"))
     out = score_bundles(spark, p, paths)
-    rows = out.collect()
+    saved = materialize(out, "model-scores")
     p.windows.unpersist()
-    return spark.createDataFrame(rows, out.schema)
+    return saved

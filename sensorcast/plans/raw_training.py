@@ -115,9 +115,9 @@ def run_summary(spark: SparkSession, base_dir: str, out_dir: str | None = None)
         F.lit(SEQ_LENGTH).alias("seq_length"), F.lit(HORIZON).alias("horizon"), "sources_used")
     if out_dir:
         summary.write.mode("overwrite").json(os.path.join(out_dir, "run_summary"))
-    rows = summary.collect()
+    saved = materialize(summary, "run-summary")
     p.windows.unpersist()
-    return spark.createDataFrame(rows, summary.schema)
+    return saved
 
 
 def train_forecaster_from_raw(spark: SparkSession, base_dir: str,
@@ -162,7 +162,7 @@ def train_forecaster_from_raw(spark: SparkSession, base_dir: str,
               .join(errors, "site_id", "left")
               .select("site_id", "target_point", "n_samples", "n_windows", "n_train", "n_val",
                       "n_test", F.lit(best.trial).alias("best_trial"), "test_rmse", "test_mae"))
-    rows = report.collect()
+    saved = materialize(report, "training-report")
     summary = counts.join(used, "site_id", "left").withColumns(
         {"seq_length": F.lit(SEQ_LENGTH), "horizon": F.lit(HORIZON)})
     summary.write.mode("overwrite").json(os.path.join(out_dir, "run_summary"))
@@ -170,4 +170,4 @@ def train_forecaster_from_raw(spark: SparkSession, base_dir: str,
     align.source_coverage(read_table(spark, base_dir, "sites"), hours).write.mode(
         "overwrite").parquet(os.path.join(out_dir, "coverage"))
     p.windows.unpersist()
-    return spark.createDataFrame(rows, report.schema)
+    return saved

@@ -51,12 +51,18 @@ def ingest_point_log(point_log: DataFrame) -> IngestResult:
 
 
 def ingest_counts(point_log: DataFrame) -> DataFrame:
-    """One row: rows read, rows quarantined for their time, readings kept."""
-    rows = point_readings(point_log)
-    read = rows.agg(F.count(F.lit(1)).alias("read"),
-                    F.count_if(F.col("ts").isNull()).alias("quarantined"))
-    kept = clean_readings(point_log, partitioned=False).agg(F.count(F.lit(1)).alias("kept"))
-    return read.join(kept, how="cross")
+    """One row: rows read, rows quarantined for their time, readings kept.
+
+    One grouping by reading key serves all three counts: a key with a parsed time and at
+    least one numeric value is one kept reading.
+    """
+    per_key = point_readings(point_log).groupBy(*READING_KEYS).agg(
+        F.count(F.lit(1)).alias("n"), F.count("value").alias("n_numeric"))
+    timed = F.col("ts").isNotNull()
+    return per_key.agg(
+        F.sum("n").alias("read"),
+        F.coalesce(F.sum(F.when(~timed, F.col("n"))), F.lit(0)).alias("quarantined"),
+        F.count_if(timed & (F.col("n_numeric") > 0)).alias("kept"))
 
 
 def write_ingest(point_log: DataFrame, out_dir: str) -> dict:

@@ -212,3 +212,17 @@ def test_register_steps_match_a_plain_loop(spark):
     assert hours[T0 + timedelta(hours=2)].use == pytest.approx(8.5)
     assert hours[T0 + timedelta(hours=3)].use == pytest.approx(2.25)
     assert hours[T0 + timedelta(hours=3)].n_resets == 1
+
+
+def test_ingest_counts(spark):
+    from sensorcast.sources.ingest import ingest_counts
+    # Made-up export rows: a repeated time, junk values, an unparseable time.
+    log = spark.createDataFrame([
+        (1, 1, "2024-01-01 00:15:00", "P1", "10"),
+        (2, 1, "2024-01-01 00:15:00", "P1 ", "20"),
+        (3, 1, "2024-01-01 00:45:00", "P1", "offline"),
+        (4, 1, "not a time", "P1", "60"),
+        (5, 2, "1/1/2024 01:00", "P2", "5"),
+    ], "row_id long, site_id long, logged_at string, object_name string, object_value string")
+    row = ingest_counts(log).first()
+    assert (row.read, row.quarantined, row.kept) == (5, 1, 2)
