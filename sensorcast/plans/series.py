@@ -12,6 +12,7 @@ from sensorcast.operators.ranking import resolve_point as resolve
 from sensorcast.operators.resample import densify_hourly, hourly_resample
 from sensorcast.plans.readings import catalog_of_points
 from sensorcast.sources import ingest
+from sensorcast.session import materialize
 from sensorcast.sources.tables import read_table
 
 SERIES_KEYS = ["site_id", "point"]
@@ -55,13 +56,21 @@ def resolve_point(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def target_series(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Densified hourly series of each site's resolved target point: site_id, hour, value."""
+    """Densified hourly series of each site's resolved target point: site_id, hour, value.
+
+    The candidate points are the points with hourly means, so the request is resolved from
+    the same clean readings the series is built from. The means are saved once to the
+    shared work folder: the candidate list and the series read different columns of them,
+    so Spark would otherwise parse the whole export twice.
+    """
     readings = ingest.clean_readings(read_table(spark, base_dir, "point_log"))
-    targets = resolved_points(spark, base_dir).where(F.col("point").isNotNull()).select(
+    hourly = materialize(hourly_resample(readings), "point-hours")
+    sites = read_table(spark, base_dir, "sites").select("site_id", "target_request")
+    candidates = hourly.select("site_id", "point").distinct()
+    targets = resolve(sites, candidates).where(F.col("point").isNotNull()).select(
         "site_id", "point")
-    hourly = hourly_resample(readings).join(targets, SERIES_KEYS, "left_semi")
-    return densify_hourly(hourly).select("site_id", "point", "hour",
-                                         F.col("mean_value").alias("value"))
+    return densify_hourly(hourly.join(targets, SERIES_KEYS, "left_semi")).select(
+        "site_id", "point", "hour", F.col("mean_value").alias("value"))
 
 
 def impute_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
