@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from sensorcast.functions.numeric import is_finite
 from sensorcast.models import forecaster as fc
 from sensorcast.operators import align, scaling, windows
-from sensorcast.plans.series import resolved_points
+from sensorcast.operators.ranking import resolve_point as resolve
 from sensorcast.plans.sources import _tables
 from sensorcast.plans.training import Prepared, _split, unscale
 from sensorcast.session import materialize, scratch_path
@@ -58,7 +58,9 @@ def raw_dataset(spark: SparkSession, base_dir: str):
     Returns (complete rows, feature columns, per-site sources used, resolved targets).
     """
     hours = align.source_hours(_tables(spark, base_dir))
-    targets = resolved_points(spark, base_dir).where(F.col("point").isNotNull())
+    sites = read_table(spark, base_dir, "sites").select("site_id", "target_request")
+    targets = resolve(sites, hours.point_spans.select("site_id", "point")).where(
+        F.col("point").isNotNull())
     long = align.hourly_dataset(hours).join(targets.select("site_id", "point"), "site_id")
     keep = (F.col("source") != "point_log") | (F.col("feature") == F.col("point"))
     named = long.where(keep).withColumn(
@@ -74,7 +76,8 @@ def raw_dataset(spark: SparkSession, base_dir: str):
                **windows.rolling_columns(KEYS, ORDER, list(roll_cols), ROLLING)}
     wide = wide.withColumns(derived)
     feature_cols = [TARGET, *SOURCE_FEATURES, *derived]
-    present = hours.features.select("site_id", "feature").distinct()
+    present = hours.features.where(F.col("source") != "point_log").select(
+        "site_id", "feature").distinct()
     flags = present.groupBy("site_id").agg(F.collect_set("feature").alias("_has"))
     wide = wide.join(flags, "site_id", "left")
     cond = is_finite(F.col(TARGET))
