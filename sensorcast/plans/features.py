@@ -87,6 +87,23 @@ def operating_hours(spark: SparkSession, base_dir: str, first_hour: int = 5) ->
         "row_no", "site_id", "ts")
 
 
+def site_energy_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean and peak hourly energy per site by hour of day, on weekdays and at weekends.
+
+    The site's typical load shape, against which forecasts and unusual days are compared.
+    One partial aggregation: each task combines its rows before the shuffle, so a busy site
+    costs no more than its share of rows.
+    """
+    table = feature_table(spark, base_dir)
+    weekend = F.dayofweek("ts").isin(1, 7)
+    return table.groupBy(
+        "site_id", F.hour("ts").alias("hour_of_day"),
+        F.when(weekend, F.lit("weekend")).otherwise(F.lit("weekday")).alias("day_type"),
+    ).agg(F.count(HOURLY_TARGET).alias("n_hours"),
+          F.avg(HOURLY_TARGET).alias("mean_energy"),
+          F.max(HOURLY_TARGET).alias("peak_energy"))
+
+
 def fit_scaler(spark: SparkSession, base_dir: str, fit_on=None) -> DataFrame:
     """Mean and population deviation of every double column per site."""
     table = feature_table(spark, base_dir)
@@ -261,6 +278,14 @@ WITH t AS (
   FROM feature_table)
 """
 
+SITE_ENERGY_PROFILE_SQL = PARSED_FEATURE_TABLE_SQL + """
+SELECT site_id, CAST(hour(ts) AS INTEGER) AS hour_of_day,
+       CASE WHEN dayofweek(ts) IN (0, 6) THEN 'weekend' ELSE 'weekday' END AS day_type,
+       count(energy) AS n_hours, avg(energy) AS mean_energy, max(energy) AS peak_energy
+FROM t WHERE ts IS NOT NULL
+GROUP BY ALL
+"""
+
 OPERATING_HOURS_SQL = PARSED_FEATURE_TABLE_SQL + """
 SELECT row_no, site_id, ts FROM t WHERE ts IS NOT NULL AND hour(ts) >= 5
 """

@@ -19,6 +19,7 @@ ORACLES = {
     "tolerance_accuracy": (evaluation.tolerance_accuracy, evaluation.TOLERANCE_ACCURACY_SQL),
     "all_finite": (evaluation.all_finite, evaluation.ALL_FINITE_SQL),
     "operating_hours": (features.operating_hours, features.OPERATING_HOURS_SQL),
+    "site_energy_profile": (features.site_energy_profile, features.SITE_ENERGY_PROFILE_SQL),
     "complete_cases": (features.complete_cases, features.COMPLETE_CASES_SQL),
     "lag_features": (features.lag_features, features.LAG_FEATURES_SQL),
     "rolling_means": (features.rolling_means, features.ROLLING_MEANS_SQL),
