@@ -1,4 +1,4 @@
-"""Jobs checked against DuckDB SQL over the same tables, plus contract invariants."""
+"""Jobs checked against DuckDB SQL over the same tables, plus invariants of their results."""
 
 import math
 import os
