@@ -7,10 +7,10 @@ shingles, so the first block holds only those. Its overlap counts, with the size
 left, bound the full overlap; pairs below the bound that their sizes demand are dropped, and the
 remaining columns are multiplied for the others alone.
 
-Groups of near copies would fill the product with pairs that say nothing new. So each column
-first links its documents to one of them, the hub; documents found to be in one component
-need no further comparison, and only columns that still span several components are multiplied
-in full.
+Groups of near copies would fill the product with pairs that say nothing new. So in the first
+blocks each column links its documents only to one of them, the hub. Documents found to be in
+one component need no further comparison, and only columns that still span several components
+are multiplied in full.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,8 +35,11 @@ COMMON_SHARE = 1e-3
 COMMON_SHINGLES = 1_000_000
 # Documents with one common shingle are spread over so many tasks.
 SPREAD = 64
-HUB_ROUNDS = 2
+# The leading columns fall into so many blocks; the first HUB_BLOCKS of them find the hubs.
+BLOCKS = 8
+HUB_BLOCKS = 2
 FILTER_BITS = 25
+PAIRS_AT_ONCE = 256
 
 
 @dataclass
@@ -100,7 +103,7 @@ def common_shingles(docs: DataFrame, text: str) -> CommonShingles:
     return CommonShingles(hashes[order], levels[order])
 
 
-LEADING = "part long, shingle long, doc long, size int, place int"
+LEADING = "shingle long, doc long, size int, place int, spread int"
 
 
 def leading_columns(docs: DataFrame, key: str, text: str, common: CommonShingles) -> DataFrame:
@@ -126,12 +129,12 @@ def leading_columns(docs: DataFrame, key: str, text: str, common: CommonShingles
                 front = np.flatnonzero(place <= sizes[rows] // 4)
                 rows, place, level, found = rows[front], place[front], level[front], found[front]
                 docs_of = keys[first + rows].astype(np.int64)
-                part = np.where(level > 0, textscan.mix(
-                    found + textscan.mix(docs_of.astype(np.uint64)) % np.uint64(SPREAD)), found)
+                spread = np.where(level > 0, 1 + (textscan.mix(docs_of.astype(np.uint64))
+                                                  % np.uint64(SPREAD)).astype(np.int64), 0)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(part.view(np.int64)), pa.array(found.view(np.int64)), pa.array(docs_of),
-                     pa.array(sizes[rows], pa.int32()), pa.array(place, pa.int32())],
-                    ["part", "shingle", "doc", "size", "place"])
+                    [pa.array(found.view(np.int64)), pa.array(docs_of),
+                     *(pa.array(x, pa.int32()) for x in (sizes[rows], place, spread))],
+                    ["shingle", "doc", "size", "place", "spread"])
 
     def repeated(batches):
         # Rows come in the order of their shingles. A row without a twin so far is held back
@@ -142,7 +145,7 @@ def leading_columns(docs: DataFrame, key: str, text: str, common: CommonShingles
             found = rows["shingle"].to_numpy()
             if not len(found):
                 continue
-            keep = rows["part"].to_numpy() != found
+            keep = rows["spread"].to_numpy() > 0
             twins = found[1:] == found[:-1]
             keep[1:] |= twins
             keep[:-1] |= twins
@@ -152,8 +155,8 @@ def leading_columns(docs: DataFrame, key: str, text: str, common: CommonShingles
             yield from rows.filter(pa.array(keep)).to_batches()
 
     return (docs.select(F.col(key).cast("long"), text).where(F.col(key).isNotNull())
-            .mapInArrow(lead, LEADING).repartition("part").sortWithinPartitions("shingle")
-            .mapInArrow(repeated, LEADING).drop("part"))
+            .mapInArrow(lead, LEADING).repartition("shingle", "spread")
+            .sortWithinPartitions("shingle").mapInArrow(repeated, LEADING).drop("spread"))
 
 
 def _possible(overlap, size, other):
@@ -176,11 +179,17 @@ def _bounded(matches: DataFrame) -> DataFrame:
                  F.max("place_b").alias("last_b"))
             .where(_possible(F.col("overlap") + _rest("last_a", "last_b"),
                              F.col("size_a"), F.col("size_b")))
-            .select("a", "b", "overlap"))
+            .select("a", "b"))
+
+
+def _fits() -> Column:
+    """Whether a shared column at ``place_a`` and ``place_b`` leaves room for enough overlap."""
+    return _possible(F.least("place_a", "place_b") + 1 + _rest("place_a", "place_b"),
+                     F.col("size_a"), F.col("size_b"))
 
 
 def hub_pairs(columns: DataFrame, turn: int) -> DataFrame:
-    """For each document the hub with which it shares the most leading columns.
+    """For each document the hub with which it shares the most of these columns.
 
     A column's hub is one of its documents, chosen anew in every turn among those of similar
     size (classes of a factor 4/3, shifted by half a class every other turn).
@@ -195,8 +204,8 @@ def hub_pairs(columns: DataFrame, turn: int) -> DataFrame:
                .select(F.col("doc").alias("a"), F.col("hub.doc").alias("b"),
                        F.col("size").alias("size_a"), F.col("hub.size").alias("size_b"),
                        F.col("place").alias("place_a"), F.col("hub.place").alias("place_b")))
-    return (_bounded(matches).groupBy("a")
-            .agg(F.max(F.struct("overlap", (-F.col("b")).alias("b"))).alias("best"))
+    return (matches.where(_fits()).groupBy("a", "b").agg(F.count(F.lit(1)).alias("overlap"))
+            .groupBy("a").agg(F.max(F.struct("overlap", (-F.col("b")).alias("b"))).alias("best"))
             .select("a", (-F.col("best.b")).alias("b")))
 
 
@@ -204,11 +213,9 @@ def all_pairs(columns: DataFrame) -> DataFrame:
     """Every pair of documents of different components that the leading columns let pass."""
     side = lambda x: columns.select("shingle", *(F.col(c).alias(f"{n}{x}") for c, n in (
         ("doc", ""), ("size", "size_"), ("place", "place_"), ("component", "component_"))))
-    before = F.least("place_a", "place_b")
     matches = side("a").join(side("b"), "shingle").where(
-        (F.col("component_a") < F.col("component_b"))
-        & _possible(before + 1 + _rest("place_a", "place_b"), F.col("size_a"), F.col("size_b")))
-    return _bounded(matches).select("a", "b")
+        (F.col("component_a") < F.col("component_b")) & _fits())
+    return _bounded(matches)
 
 
 def membership(ids: DataFrame) -> np.ndarray:
@@ -225,34 +232,46 @@ def membership(ids: DataFrame) -> np.ndarray:
 def similar_pairs(docs: DataFrame, pairs: DataFrame, key: str, text: str) -> DataFrame:
     """The pairs (a, b) whose similarity over all columns is 0.75 or more.
 
-    Only documents of some pair have their whole rows built.
+    Only the texts of documents in some pair are moved; they are smaller than their shingles.
     """
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     shared = docs.sparkSession.sparkContext.broadcast(membership(ids))
     place = [F.shiftrightunsigned(F.xxhash64(F.col(key).cast("long"), F.lit(k)), 64 - FILTER_BITS)
              for k in range(2)]
 
-    def rows(batches):
+    def pick(batches):
         for batch in batches:
-            bits = shared.value
             wanted = np.ones(len(batch), bool)
             for k in (2, 3):
-                at = batch.column(k).to_numpy(zero_copy_only=False).astype(np.int64)
-                wanted &= (bits[at >> 6] >> (at & 63)) & 1 == 1
-            batch = batch.filter(pa.array(wanted))
-            for first, found, bounds in shingle_sets(batch.column(1)):
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, len(bounds) - 1),
-                     textscan.lists(found.view(np.int64), bounds, pa.int64())], ["doc", "shingles"])
-
-    whole = materialize(
-        docs.select(F.col(key).cast("long"), text, *(p.alias(f"bit{k}") for k, p in enumerate(place)))
-        .where(F.col(key).isNotNull()).mapInArrow(rows, "doc long, shingles array<long>"), "shingles")
-    side = lambda x: whole.select(F.col("doc").alias(x), F.col("shingles").alias(f"row_{x}"))
-    return (pairs.join(side("a"), "a").join(side("b"), "b")
-            .where(_possible(F.size(F.array_intersect("row_a", "row_b")), F.size("row_a"),
-                             F.size("row_b")))
-            .select("a", "b"))
+                at = batch.column(k).to_numpy().astype(np.int64)
+                wanted &= (shared.value[at >> 6] >> (at & 63)) & 1 == 1
+            yield batch.select(["doc", "text"]).filter(pa.array(wanted))
+
+    def rows_of(column: pa.Array) -> list[np.ndarray]:
+        return [found[a:b] for _, found, bounds in shingle_sets(column)
+                for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+
+    def compare(batches):
+        for batch in batches:
+            for part in (batch.slice(i, PAIRS_AT_ONCE) for i in range(0, len(batch), PAIRS_AT_ONCE)):
+                linked = [_possible(len(np.intersect1d(x, y, assume_unique=True)), len(x), len(y))
+                          for x, y in zip(rows_of(part["text_a"]), rows_of(part["text_b"]), strict=True)]
+                yield part.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+
+    texts = (docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"),
+                         *(p.alias(f"bit{k}") for k, p in enumerate(place)))
+             .where("doc is not null").mapInArrow(pick, "doc long, text string"))
+    side = lambda x: texts.select(F.col("doc").alias(x), F.col("text").alias(f"text_{x}"))
+    return (pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")
+            .mapInArrow(compare, "a long, b long"))
+
+
+def _label(columns: DataFrame, links: DataFrame | None) -> DataFrame:
+    """``columns`` with the component of each document, as far as ``links`` tell."""
+    if links is None:
+        return columns.withColumn("component", F.col("doc"))
+    return (columns.join(connected_components(links), F.col("doc") == F.col("node"), "left")
+            .withColumn("component", F.coalesce("component", "doc")).drop("node"))
 
 
 def similarity_components(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -263,26 +282,25 @@ def similarity_components(docs: DataFrame, key: str = "doc_id", text: str = "tex
     smallest key reachable by links. Null and empty texts and null keys are linked with
     nothing. Keys are integers; rows with equal keys count as one document with the links of all.
     """
-    columns = materialize(leading_columns(docs, key, text, common_shingles(docs, text))
-                          .withColumn("component", F.col("doc")), "leading-columns")
+    columns = materialize(leading_columns(docs, key, text, common_shingles(docs, text)),
+                          "leading-columns")
     links = None
-    for turn in range(HUB_ROUNDS + 1):
-        pairs = materialize(hub_pairs(columns, turn) if turn < HUB_ROUNDS else all_pairs(columns),
-                            "candidate-pairs")
-        if pairs.isEmpty():
-            continue
-        found = similar_pairs(docs, pairs, key, text)
-        links = materialize(found if links is None else links.union(found), "similar-pairs")
-        if turn == HUB_ROUNDS:
-            break
-        # Only columns that still span several components go on.
-        known = connected_components(links)
-        columns = (columns.drop("component").join(known, F.col("doc") == F.col("node"), "left")
-                   .withColumn("component", F.coalesce("component", "doc")).drop("node"))
-        spread = (columns.groupBy("shingle").agg(F.min("component").alias("low"),
-                                                 F.max("component").alias("high"))
-                  .where("low < high").select("shingle"))
-        columns = materialize(columns.join(spread, "shingle", "left_semi"), "leading-columns")
+    for turn in range(HUB_BLOCKS + 1):
+        if turn < HUB_BLOCKS:
+            block = columns.where(F.pmod("shingle", F.lit(BLOCKS)) == turn)
+            pairs = hub_pairs(_label(block, links), turn)
+        else:
+            # Only columns that span several components are left to multiply.
+            labelled = _label(columns, links)
+            several = (labelled.groupBy("shingle").agg(F.min("component").alias("low"),
+                                                       F.max("component").alias("high"))
+                       .where("low < high").select("shingle"))
+            pairs = all_pairs(materialize(labelled.join(several, "shingle", "left_semi"),
+                                          "open-columns"))
+        pairs = materialize(pairs, "candidate-pairs")
+        if not pairs.isEmpty():
+            found = similar_pairs(docs, pairs, key, text)
+            links = materialize(found if links is None else links.union(found), "similar-pairs")
     if links is None:
         return docs.sparkSession.createDataFrame([], "node long, component long")
     return connected_components(links)
