@@ -7,10 +7,11 @@ shingles, so the first block holds only those. Its overlap counts, with the size
 left, bound the full overlap; pairs below the bound that their sizes demand are dropped, and the
 remaining columns are multiplied for the others alone.
 
-Groups of near copies would fill the product with pairs that say nothing new. So in the first
-blocks each column links its documents only to one of them, the hub. Documents found to be in
-one component need no further comparison, and only columns that still span several components
-are multiplied in full.
+Groups of near copies would fill the product with pairs that say nothing new. So in a first
+block each column compares its documents only with one of them, the hub. Documents found to be
+in one component need no further comparison. Others with the same hub are compared by columns
+in an order of their own: first the shingles that the hub lacks, which tell copies apart. A
+copy with many changes then leads with shingles that no other document has, and drops out.
 """
 
 from __future__ import annotations
@@ -29,15 +30,14 @@ from sensorcast.session import materialize
 from sensorcast.sources.tables import table_path
 
 SHINGLE_WORDS = 5
-# Shingles in more than this share of documents are ordered by frequency behind all others. It
-# bounds how many there are; which ones they are changes the work, not the result.
-COMMON_SHARE = 1e-3
+# Shingles of at least so many documents are ordered by frequency behind all others; of more than
+# COMMON_SHINGLES, the most frequent. Which ones they are changes the work, not the result.
+COMMON_DOCUMENTS = 8
 COMMON_SHINGLES = 1_000_000
 # Documents with one common shingle are spread over so many tasks.
 SPREAD = 64
-# The leading columns fall into so many blocks; the first HUB_BLOCKS of them find the hubs.
-BLOCKS = 8
-HUB_BLOCKS = 2
+# The leading columns fall into so many blocks; one of them finds the hubs.
+BLOCKS = 4
 FILTER_BITS = 25
 PAIRS_AT_ONCE = 256
 
@@ -76,9 +76,9 @@ def shingle_sets(column: pa.Array):
 
 
 def common_shingles(docs: DataFrame, text: str) -> CommonShingles:
-    """The shingles in more than ``COMMON_SHARE`` of all documents.
+    """The most frequent shingles, ``COMMON_SHINGLES`` at most.
 
-    Every task counts all shingles of its texts and passes on those that could matter.
+    Every task counts all shingles of its texts and passes on those that it finds repeated.
     """
     def count(batches):
         for batch in batches:
@@ -87,16 +87,19 @@ def common_shingles(docs: DataFrame, text: str) -> CommonShingles:
             found.sort()
             first = np.flatnonzero(np.append(True, found[1:] != found[:-1])) if len(found) else found
             counts = np.diff(np.append(first, len(found))).astype(np.int64)
-            kept = counts >= max(2, len(batch) * COMMON_SHARE / 2)
+            kept = counts > 1
             yield pa.RecordBatch.from_arrays(
                 [pa.array(found[first.astype(np.int64)[kept]].view(np.int64)), pa.array(counts[kept])],
                 ["shingle", "n"])
 
-    total = docs.count()
-    least = max(8, COMMON_SHARE * total)
-    rows = (docs.select(text).mapInArrow(count, "shingle long, n long").groupBy("shingle")
-            .agg(F.sum("n").alias("n")).where(F.col("n") > least)
-            .orderBy(F.desc("n"), "shingle").limit(COMMON_SHINGLES).toArrow())
+    counts = materialize(docs.select(text).mapInArrow(count, "shingle long, n long").groupBy("shingle")
+                         .agg(F.sum("n").alias("n")).where(F.col("n") >= COMMON_DOCUMENTS),
+                         "common-shingles")
+    sizes = (counts.groupBy(F.least("n", F.lit(1_000_000)).alias("n"))
+             .agg(F.count(F.lit(1)).alias("shingles")).toPandas().sort_values("n", ascending=False))
+    fits = sizes[sizes.shingles.cumsum() <= COMMON_SHINGLES]
+    least = int(fits.n.min()) if len(fits) else 1 << 62
+    rows = counts.where(F.col("n") >= least).toArrow()
     hashes = rows["shingle"].to_numpy().view(np.uint64)
     order = np.argsort(hashes)
     levels = 1 + np.log2(rows["n"].to_numpy() / least).astype(np.int8)
@@ -188,19 +191,13 @@ def _fits() -> Column:
                      F.col("size_a"), F.col("size_b"))
 
 
-def hub_pairs(columns: DataFrame, turn: int) -> DataFrame:
-    """For each document the hub with which it shares the most of these columns.
+def hub_pairs(columns: DataFrame) -> DataFrame:
+    """For each document ``a`` the hub ``b`` with which it shares the most of these columns.
 
-    A column's hub is one of its documents, chosen anew in every turn among those of similar
-    size (classes of a factor 4/3, shifted by half a class every other turn).
+    A column's hub is the document with the smallest key.
     """
-    grade = F.floor(F.log(F.col("size").cast("double")) / F.log(F.lit(4 / 3)) + 0.5 * (turn % 2))
-    rank = F.col("doc") if turn == 0 else F.xxhash64("doc", F.lit(turn))
-    graded = columns.withColumn("grade", grade)
-    hubs = graded.groupBy("shingle", "grade").agg(
-        F.min(F.struct(rank.alias("rank"), "doc", "size", "place", "component")).alias("hub"))
-    matches = (graded.join(hubs, ["shingle", "grade"])
-               .where("component <> hub.component")
+    hubs = columns.groupBy("shingle").agg(F.min(F.struct("doc", "size", "place")).alias("hub"))
+    matches = (columns.join(hubs, "shingle").where("doc <> hub.doc")
                .select(F.col("doc").alias("a"), F.col("hub.doc").alias("b"),
                        F.col("size").alias("size_a"), F.col("hub.size").alias("size_b"),
                        F.col("place").alias("place_a"), F.col("hub.place").alias("place_b")))
@@ -209,13 +206,43 @@ def hub_pairs(columns: DataFrame, turn: int) -> DataFrame:
             .select("a", (-F.col("best.b")).alias("b")))
 
 
-def all_pairs(columns: DataFrame) -> DataFrame:
-    """Every pair of documents of different components that the leading columns let pass."""
-    side = lambda x: columns.select("shingle", *(F.col(c).alias(f"{n}{x}") for c, n in (
-        ("doc", ""), ("size", "size_"), ("place", "place_"), ("component", "component_"))))
-    matches = side("a").join(side("b"), "shingle").where(
-        (F.col("component_a") < F.col("component_b")) & _fits())
-    return _bounded(matches)
+def _spanning(columns: DataFrame, by: list[str]) -> DataFrame:
+    """The rows of ``columns`` whose group holds documents of several components."""
+    several = (columns.groupBy(*by).agg(F.min("component").alias("low"), F.max("component").alias("high"))
+               .where("low < high").select(*by))
+    return columns.join(several, by, "left_semi")
+
+
+def _matches(columns: DataFrame, by: list[str]) -> DataFrame:
+    """Each shared column of two documents of different components that may be similar."""
+    side = lambda x: columns.select(*by, F.col("doc").alias(x), *(
+        F.col(c).alias(f"{c}_{x}") for c in columns.columns if c not in (*by, "doc")))
+    return side("a").join(side("b"), by).where((F.col("component_a") < F.col("component_b")) & _fits())
+
+
+def pairs_of_several_hubs(columns: DataFrame) -> DataFrame:
+    """Pairs (a, b) of documents with different hubs that may be similar."""
+    return _bounded(_matches(columns, ["shingle"]).where("hub_a <> hub_b"))
+
+
+def pairs_of_one_hub(columns: DataFrame) -> DataFrame:
+    """Pairs (a, b) of documents with the same hub that may be similar.
+
+    What two documents share lies in the hub, or else among the ``own`` shingles of both, which
+    lead. So their overlap is at most the smaller overlap with the hub plus the own shingles that
+    they share, and pairs without such a shingle need both to be close to the hub.
+    """
+    in_hub = F.least(F.col("size_a") - F.col("own_a"), F.col("size_b") - F.col("own_b"))
+    sizes = F.col("size_a"), F.col("size_b")
+    own = F.col("place_a") < F.col("own_a")
+    # With more own shingles than fit into the leading quarter, some of them are not seen here.
+    unseen = F.greatest(F.col("own_a") - F.floor(F.col("size_a") / 4) - 1,
+                        F.col("own_b") - F.floor(F.col("size_b") / 4) - 1, F.lit(0))
+    found = _matches(columns, ["hub", "shingle"]).where(own | _possible(in_hub + unseen, *sizes))
+    return (found.groupBy("a", "b", "size_a", "size_b", "own_a", "own_b")
+            .agg(F.sum(own.cast("int")).alias("shared"))
+            .where(_possible(in_hub + F.col("shared") + unseen, *sizes))
+            .select("a", "b"))
 
 
 def membership(ids: DataFrame) -> np.ndarray:
@@ -230,9 +257,10 @@ def membership(ids: DataFrame) -> np.ndarray:
 
 
 def similar_pairs(docs: DataFrame, pairs: DataFrame, key: str, text: str) -> DataFrame:
-    """The pairs (a, b) whose similarity over all columns is 0.75 or more.
+    """``pairs`` (a, b) with ``linked``, whether their similarity over all columns is 0.75 or more.
 
-    Only the texts of documents in some pair are moved; they are smaller than their shingles.
+    Also returns the ``size`` of ``a``, how many of its shingles are its ``own`` and not in ``b``,
+    and its ``leading`` shingles in an order that puts those first. Only the texts of documents in some pair are moved; they are smaller than their shingles.
     """
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     shared = docs.sparkSession.sparkContext.broadcast(membership(ids))
@@ -254,23 +282,32 @@ def similar_pairs(docs: DataFrame, pairs: DataFrame, key: str, text: str) -> Dat
     def compare(batches):
         for batch in batches:
             for part in (batch.slice(i, PAIRS_AT_ONCE) for i in range(0, len(batch), PAIRS_AT_ONCE)):
-                linked = [_possible(len(np.intersect1d(x, y, assume_unique=True)), len(x), len(y))
-                          for x, y in zip(rows_of(part["text_a"]), rows_of(part["text_b"]), strict=True)]
-                yield part.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+                linked, sizes, own, leading = [], [], [], []
+                for x, y in zip(rows_of(part["text_a"]), rows_of(part["text_b"]), strict=True):
+                    shared = np.zeros(len(x), bool)
+                    shared[np.intersect1d(x, y, assume_unique=True, return_indices=True)[1]] = True
+                    linked.append(bool(_possible(int(shared.sum()), len(x), len(y))))
+                    sizes.append(len(x))
+                    own.append(len(x) - int(shared.sum()))
+                    leading.append(np.concatenate([x[~shared], x[shared]])[:len(x) // 4 + 1])
+                bounds = np.concatenate([[0], np.cumsum([len(x) for x in leading])])
+                yield pa.RecordBatch.from_arrays(
+                    [part["a"], part["b"], pa.array(linked, pa.bool_()), pa.array(sizes, pa.int32()),
+                     pa.array(own, pa.int32()),
+                     textscan.lists(np.concatenate(leading).view(np.int64), bounds, pa.int64())],
+                    ["a", "b", "linked", "size", "own", "leading"])
 
     texts = (docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"),
                          *(p.alias(f"bit{k}") for k, p in enumerate(place)))
              .where("doc is not null").mapInArrow(pick, "doc long, text string"))
     side = lambda x: texts.select(F.col("doc").alias(x), F.col("text").alias(f"text_{x}"))
     return (pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")
-            .mapInArrow(compare, "a long, b long"))
+            .mapInArrow(compare, "a long, b long, linked boolean, size int, own int, leading array<long>"))
 
 
-def _label(columns: DataFrame, links: DataFrame | None) -> DataFrame:
-    """``columns`` with the component of each document, as far as ``links`` tell."""
-    if links is None:
-        return columns.withColumn("component", F.col("doc"))
-    return (columns.join(connected_components(links), F.col("doc") == F.col("node"), "left")
+def _label(columns: DataFrame, known: DataFrame) -> DataFrame:
+    """``columns`` with the component of each document, itself where none is known."""
+    return (columns.join(known, F.col("doc") == F.col("node"), "left")
             .withColumn("component", F.coalesce("component", "doc")).drop("node"))
 
 
@@ -284,26 +321,25 @@ def similarity_components(docs: DataFrame, key: str = "doc_id", text: str = "tex
     """
     columns = materialize(leading_columns(docs, key, text, common_shingles(docs, text)),
                           "leading-columns")
-    links = None
-    for turn in range(HUB_BLOCKS + 1):
-        if turn < HUB_BLOCKS:
-            block = columns.where(F.pmod("shingle", F.lit(BLOCKS)) == turn)
-            pairs = hub_pairs(_label(block, links), turn)
-        else:
-            # Only columns that span several components are left to multiply.
-            labelled = _label(columns, links)
-            several = (labelled.groupBy("shingle").agg(F.min("component").alias("low"),
-                                                       F.max("component").alias("high"))
-                       .where("low < high").select("shingle"))
-            pairs = all_pairs(materialize(labelled.join(several, "shingle", "left_semi"),
-                                          "open-columns"))
-        pairs = materialize(pairs, "candidate-pairs")
-        if not pairs.isEmpty():
-            found = similar_pairs(docs, pairs, key, text)
-            links = materialize(found if links is None else links.union(found), "similar-pairs")
-    if links is None:
-        return docs.sparkSession.createDataFrame([], "node long, component long")
-    return connected_components(links)
+    pairs = materialize(hub_pairs(columns.where(F.pmod("shingle", F.lit(BLOCKS)) == 0)), "hub-pairs")
+    compared = materialize(similar_pairs(docs, pairs, key, text), "compared-pairs")
+    links = compared.where("linked").select("a", "b")
+    known = connected_components(links)
+    hubs = compared.select(F.col("a").alias("doc"), F.col("b").alias("hub"))
+
+    # Documents with the same hub, by what sets them apart from it.
+    members = _spanning(_label(compared.select(F.col("a").alias("doc"), F.col("b").alias("hub"), "size",
+                                               "own", "leading"), known), ["hub"])
+    near = members.select("hub", "doc", "size", "component", "own",
+                          F.posexplode("leading").alias("place", "shingle"))
+    inside = pairs_of_one_hub(_spanning(near, ["hub", "shingle"]))
+    # All others, by the leading columns that span several components.
+    rest = (_spanning(_label(columns, known), ["shingle"]).join(hubs, "doc", "left")
+            .withColumn("hub", F.coalesce("hub", "doc")))
+    across = pairs_of_several_hubs(rest)
+    pairs = materialize(inside.union(across).distinct(), "candidate-pairs")
+    more = similar_pairs(docs, pairs, key, text).where("linked").select("a", "b")
+    return connected_components(links.union(more))
 
 
 def shingle_counts(docs: DataFrame, key: str, text: str) -> DataFrame:
