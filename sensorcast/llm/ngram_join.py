@@ -7,8 +7,8 @@ shingles, so the first block holds only those. Its overlap counts, with the size
 left, bound the full overlap; pairs below the bound that their sizes demand are dropped, and the
 remaining columns are multiplied for the others alone.
 
-Groups of near copies would fill the product with pairs that say nothing new. So in a first
-block each column compares its documents only with one of them, the hub. Documents found to be
+Groups of near copies would fill the product with pairs that say nothing new. So at first
+each column compares its documents only with one of them, the hub. Documents found to be
 in one component need no further comparison. Others with the same hub are compared by columns
 in an order of their own: first the shingles that the hub lacks, which tell copies apart. A
 copy with many changes then leads with shingles that no other document has, and drops out.
@@ -36,8 +36,6 @@ COMMON_DOCUMENTS = 8
 COMMON_SHINGLES = 1_000_000
 # Documents with one common shingle are spread over so many tasks.
 SPREAD = 64
-# The leading columns fall into so many blocks; one of them finds the hubs.
-BLOCKS = 4
 FILTER_BITS = 25
 PAIRS_AT_ONCE = 256
 
@@ -321,7 +319,7 @@ def similarity_components(docs: DataFrame, key: str = "doc_id", text: str = "tex
     """
     columns = materialize(leading_columns(docs, key, text, common_shingles(docs, text)),
                           "leading-columns")
-    pairs = materialize(hub_pairs(columns.where(F.pmod("shingle", F.lit(BLOCKS)) == 0)), "hub-pairs")
+    pairs = materialize(hub_pairs(columns), "hub-pairs")
     compared = materialize(similar_pairs(docs, pairs, key, text), "compared-pairs")
     links = compared.where("linked").select("a", "b")
     known = connected_components(links)

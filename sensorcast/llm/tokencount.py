@@ -69,7 +69,8 @@ def count_tokens(docs: DataFrame, tokenizer_json: str, store_path: str, key: str
 
     counted = textscan.map_text(new, "text", ["digest"], [T.StructField("n_tokens", T.LongType())],
                                 measure)
-    (counted.select("digest", F.lit(version).alias("tokenizer"), "n_tokens")
+    (counted.dropDuplicates(["digest"])
+     .select("digest", F.lit(version).alias("tokenizer"), "n_tokens")
      .write.mode("append").parquet(store_path))
     counts = stored().groupBy("digest").agg(F.max("n_tokens").alias("n_tokens"))
     return contents.join(counts, "digest").select(key, "n_bytes", "n_tokens")

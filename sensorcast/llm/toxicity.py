@@ -25,6 +25,8 @@ FEATURES = 2048
 PREFIX_BYTES = (4, 5, 6)
 # Features in fewer training texts say nothing about other texts.
 MIN_TEXTS = 3
+# Chi-squared above which a feature's link with the label is no chance (one in a thousand).
+SIGNIFICANT = 10.83
 GRADES = 4
 TOXIC_SEVERITY = 0.5
 STEPS = 600
@@ -140,7 +142,9 @@ def train(labelled: DataFrame, text: str = "text", toxic: str = "toxic", key: st
     base = positive / n
     # Chi-squared of feature and label, for features more frequent in toxic texts.
     telling = (counts.where((F.col("n") >= MIN_TEXTS) & (F.col("k") > 2 * base * F.col("n")))
-               .select("feature", (F.pow(F.col("k") - base * F.col("n"), 2) / F.col("n")).alias("chi"))
+               .select("feature", (F.pow(F.col("k") - base * F.col("n"), 2)
+                                   / (F.col("n") * base * (1 - base))).alias("chi"))
+               .where(F.col("chi") > SIGNIFICANT)
                .orderBy(F.desc("chi"), "feature").limit(n_features).toArrow())
     wanted = np.sort(telling["feature"].to_numpy().view(np.uint64))
     if not len(wanted):
