@@ -66,12 +66,6 @@ def complete_cases(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.where(cond)
 
 
-def all_finite(df: DataFrame, keys: list[str], col: str) -> DataFrame:
-    """Per key: true when there is at least one row and every value is finite."""
-    return df.groupBy(*keys).agg(
-        F.coalesce(F.bool_and(is_finite(F.col(col))), F.lit(False)).alias("finite"))
-
-
 def operating_hours(df: DataFrame, first_hour: int = 5, ts: str = "ts") -> DataFrame:
     """Rows whose hour of day is at least ``first_hour``."""
     return df.where(F.hour(ts) >= first_hour)

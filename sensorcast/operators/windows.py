@@ -9,8 +9,6 @@ holds more than one series' rows however many sites are added.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -127,9 +125,3 @@ def contiguous_slice(windows: DataFrame, keys: list[str], offset: int = 120, len
     position = (F.row_number().over(Window.partitionBy(*keys).orderBy(order)) - 1).cast("int")
     out = windows.withColumn("position", position)
     return out.where((F.col("position") >= offset) & (F.col("position") < offset + length))
-
-
-def split_counts(n: int, val_ratio: float = 0.1, test_ratio: float = 0.1) -> tuple[int, int, int]:
-    """(train, validation, test) sizes of a chronological split of n windows."""
-    n_test, n_val = math.floor(n * test_ratio), math.floor(n * val_ratio)
-    return n - n_val - n_test, n_val, n_test

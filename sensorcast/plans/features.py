@@ -106,7 +106,7 @@ def site_energy_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def fit_scaler(spark: SparkSession, base_dir: str, fit_on=None) -> DataFrame:
     """Mean and population deviation of every double column per site."""
-    table = feature_table(spark, base_dir)
+    table = read_table(spark, base_dir, "feature_table")
     return scaling.fit_scaler(table, KEYS, double_columns(table), fit_on).select(
         "site_id", "feature", "n", "mean", "scale")
 

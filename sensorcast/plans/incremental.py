@@ -15,12 +15,13 @@ from sensorcast.streaming import hourly, upsert
 def streaming_hourly_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly means per site and point maintained by a checkpointed stream over the export.
 
-    The stream consumes the point-log files of ``base_dir`` and stops when they are read;
+    The stream consumes the files of the point log, one or a folder of them, and stops then;
     its checkpoint and upserted output live under the session's shared work folder.
     """
     work = scratch_path(spark, "hourly-stream")
-    hourly.run_hourly_stream(spark, base_dir, os.path.join(work, "checkpoint"),
-                             os.path.join(work, "hourly"), glob="point_log.parquet")
+    # A stream takes a single file only by a pattern; this one matches a folder as well.
+    hourly.run_hourly_stream(spark, os.path.join(base_dir, "point_log[.]parquet"),
+                             os.path.join(work, "checkpoint"), os.path.join(work, "hourly"))
     return hourly.read_upserted(spark, os.path.join(work, "hourly")).select(
         "site_id", "point", "hour", "mean_value", "n_readings")
 

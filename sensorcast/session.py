@@ -8,10 +8,12 @@ splitting and size-checked broadcast joins).
 
 from __future__ import annotations
 
+import atexit
 import os
 import tempfile
 import uuid
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
@@ -53,20 +55,34 @@ def checkpoint_root(spark: SparkSession) -> str:
     local mode does the job create a private folder and register it; on a cluster an unset
     setting is an error, because a machine-local folder is not visible to every executor.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not configured:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        if jdir.isDefined():
-            configured = jdir.get()
-    if not configured:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
+    context = spark.sparkContext
+    folder = context._jsc.sc().getCheckpointDir()
+    configured = (spark.conf.get("spark.checkpoint.dir", None)
+                  or context.getConf().get("spark.checkpoint.dir", None))
+    if configured:
+        if not folder.isDefined():
+            context.setCheckpointDir(configured)
+        return configured.rstrip("/")
+    if not folder.isDefined():
+        if not (context.master or "").startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        configured = tempfile.mkdtemp(prefix="sensorcast-")
-    spark.sparkContext.setCheckpointDir(configured)
-    return configured.rstrip("/")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="sensorcast-"))
+        folder = context._jsc.sc().getCheckpointDir()
+    return folder.get().rstrip("/")
+
+
+_saved: list[str] = []
+
+
+@atexit.register
+def _remove_saved() -> None:
+    """Delete the tables that ``materialize`` made in this process, while Spark still runs."""
+    context = SparkContext._active_spark_context
+    if context is None or context._jsc is None:
+        return
+    for path in _saved:
+        place = context._jvm.org.apache.hadoop.fs.Path(path)
+        place.getFileSystem(context._jsc.hadoopConfiguration()).delete(place, True)
 
 
 def materialize(df, label: str = "frame"):
@@ -77,11 +93,12 @@ def materialize(df, label: str = "frame"):
     logical plan. The frame is computed exactly once, stored columnar and compressed, and
     read back in partitions sized by the file reader, so a small frame comes back in few
     partitions and a large one keeps its width. The table lives on shared storage and so
-    survives the loss of an executor.
+    survives the loss of an executor. It is deleted when the process that made it ends.
     """
     spark = df.sparkSession
     path = scratch_path(spark, label)
     df.write.mode("errorifexists").parquet(path)
+    _saved.append(path)
     return spark.read.parquet(path)
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
+from pyspark.sql.types import DoubleType, FloatType, StringType
 
 from sensorcast.functions.names import sanitize_point_name
 from sensorcast.functions.numeric import nan_to_null, with_numbers
@@ -193,7 +193,3 @@ def read_feature_table(table: DataFrame) -> DataFrame:
 def feature_columns(table: DataFrame, targets: tuple = FEATURE_TABLE_TARGETS) -> list[str]:
     """Model input columns of a feature table: its double columns except the targets."""
     return numeric_columns(table, exclude=targets)
-
-
-def is_numeric_type(dtype) -> bool:
-    return isinstance(dtype, NumericType)

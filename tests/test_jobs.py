@@ -138,3 +138,23 @@ def test_hourly_gas_use_matches_a_plain_loop(spark, data_root, folder):
         assert (r.gas_use is None) == (n == 0)
         if n:
             assert r.gas_use == pytest.approx(use, rel=1e-9, abs=1e-6)
+
+
+def test_stream_reads_a_file_and_a_folder_alike(spark, sf0001, tmp_path):
+    """The hourly stream equals the batch job however the export is stored."""
+    from sensorcast.plans import incremental, readings
+
+    spark.read.parquet(f"{sf0001}/point_log.parquet").repartition(3).write.parquet(
+        f"{tmp_path}/point_log.parquet")
+    columns = ["site_id", "point", "hour", "n_readings"]
+    want = sorted(map(tuple, readings.hourly_resample(spark, sf0001).select(columns)
+                      .where("n_readings > 0").collect()))
+    for base in (sf0001, str(tmp_path)):
+        got = incremental.streaming_hourly_readings(spark, base).select(columns)
+        assert sorted(map(tuple, got.collect())) == want
+
+
+def test_work_folder_stays_the_same(spark):
+    from sensorcast.session import checkpoint_root
+
+    assert checkpoint_root(spark) == checkpoint_root(spark)
