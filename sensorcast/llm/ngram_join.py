@@ -173,14 +173,25 @@ def _rest(a: str, b: str):
 def _bounded(matches: DataFrame) -> DataFrame:
     """Add up the overlap of each pair in the leading columns; keep pairs that can still pass.
 
-    ``matches`` has a row (a, b, size_a, size_b, place_a, place_b) for each shared column.
+    ``matches`` has a row (a, b, component_a, component_b, size_a, size_b, place_a, place_b) for
+    each shared column. As all documents have their shingles in one order, those that two documents
+    share follow each other in both. The first one that is not seen here is thus behind the leading
+    quarter of one document, and behind the last shared place of the other; so are all after it.
     """
-    return (matches.groupBy("a", "b", "size_a", "size_b")
+    behind = lambda x: F.col(f"size_{x}") - F.floor(F.col(f"size_{x}") / 4) - 1
+    after = lambda x: F.col(f"size_{x}") - F.col(f"last_{x}") - 1
+    unseen = F.greatest(F.least(behind("a"), after("b")), F.least(behind("b"), after("a")))
+    most = F.col("overlap") + unseen
+    return (matches.groupBy("a", "b", "component_a", "component_b", "size_a", "size_b")
             .agg(F.count(F.lit(1)).alias("overlap"), F.max("place_a").alias("last_a"),
                  F.max("place_b").alias("last_b"))
-            .where(_possible(F.col("overlap") + _rest("last_a", "last_b"),
-                             F.col("size_a"), F.col("size_b")))
-            .select("a", "b"))
+            .where(_possible(most, F.col("size_a"), F.col("size_b")))
+            .select("a", "b", "component_a", "component_b", _hope(most)))
+
+
+def _hope(overlap: Column) -> Column:
+    """The largest possible overlap as a share of both sizes: likely links have more."""
+    return (overlap / (F.col("size_a") + F.col("size_b"))).alias("hope")
 
 
 def _fits() -> Column:
@@ -192,15 +203,16 @@ def _fits() -> Column:
 def hub_pairs(columns: DataFrame) -> DataFrame:
     """For each document ``a`` the hub ``b`` with which it shares the most of these columns.
 
-    A column's hub is the document with the smallest key.
+    A column's hub is the document with the smallest key. A hub that shares less than an eighth of
+    the leading columns says little about a document, which then has none.
     """
     hubs = columns.groupBy("shingle").agg(F.min(F.struct("doc", "size", "place")).alias("hub"))
     matches = (columns.join(hubs, "shingle").where("doc <> hub.doc")
                .select(F.col("doc").alias("a"), F.col("hub.doc").alias("b"),
                        F.col("size").alias("size_a"), F.col("hub.size").alias("size_b"),
                        F.col("place").alias("place_a"), F.col("hub.place").alias("place_b")))
-    return (matches.where(_fits()).groupBy("a", "b").agg(F.count(F.lit(1)).alias("overlap"))
-            .groupBy("a").agg(F.max(F.struct("overlap", (-F.col("b")).alias("b"))).alias("best"))
+    return (matches.where(_fits()).groupBy("a", "b", "size_a").agg(F.count(F.lit(1)).alias("overlap"))
+            .where("32 * overlap >= size_a").groupBy("a").agg(F.max(F.struct("overlap", (-F.col("b")).alias("b"))).alias("best"))
             .select("a", (-F.col("best.b")).alias("b")))
 
 
@@ -219,12 +231,12 @@ def _matches(columns: DataFrame, by: list[str]) -> DataFrame:
 
 
 def pairs_of_several_hubs(columns: DataFrame) -> DataFrame:
-    """Pairs (a, b) of documents with different hubs that may be similar."""
+    """Pairs (a, b) of documents with different hubs that may be similar, as from ``_bounded``."""
     return _bounded(_matches(columns, ["shingle"]).where("hub_a <> hub_b"))
 
 
 def pairs_of_one_hub(columns: DataFrame) -> DataFrame:
-    """Pairs (a, b) of documents with the same hub that may be similar.
+    """Pairs (a, b) of documents with the same hub that may be similar, as from ``_bounded``.
 
     What two documents share lies in the hub, or else among the ``own`` shingles of both, which
     lead. So their overlap is at most the smaller overlap with the hub plus the own shingles that
@@ -237,10 +249,10 @@ def pairs_of_one_hub(columns: DataFrame) -> DataFrame:
     unseen = F.greatest(F.col("own_a") - F.floor(F.col("size_a") / 4) - 1,
                         F.col("own_b") - F.floor(F.col("size_b") / 4) - 1, F.lit(0))
     found = _matches(columns, ["hub", "shingle"]).where(own | _possible(in_hub + unseen, *sizes))
-    return (found.groupBy("a", "b", "size_a", "size_b", "own_a", "own_b")
-            .agg(F.sum(own.cast("int")).alias("shared"))
-            .where(_possible(in_hub + F.col("shared") + unseen, *sizes))
-            .select("a", "b"))
+    most = in_hub + F.col("shared") + unseen
+    return (found.groupBy("a", "b", "component_a", "component_b", "size_a", "size_b", "own_a", "own_b")
+            .agg(F.sum(own.cast("int")).alias("shared")).where(_possible(most, *sizes))
+            .select("a", "b", "component_a", "component_b", _hope(most)))
 
 
 def membership(ids: DataFrame) -> np.ndarray:
@@ -335,9 +347,21 @@ def similarity_components(docs: DataFrame, key: str = "doc_id", text: str = "tex
     rest = (_spanning(_label(columns, known), ["shingle"]).join(hubs, "doc", "left")
             .withColumn("hub", F.coalesce("hub", "doc")))
     across = pairs_of_several_hubs(rest)
-    pairs = materialize(inside.union(across).distinct(), "candidate-pairs")
-    more = similar_pairs(docs, pairs, key, text).where("linked").select("a", "b")
-    return connected_components(links.union(more))
+    pairs = materialize(inside.union(across), "candidate-pairs")
+    # One link joins two components. So their likeliest pair is compared first, and the others
+    # only if that leaves them apart.
+    first = materialize(pairs.groupBy("component_a", "component_b")
+                        .agg(F.max_by(F.struct("a", "b"), "hope").alias("pair")).select("pair.*"),
+                        "likeliest-pairs")
+    links = materialize(links.union(similar_pairs(docs, first, key, text).where("linked")
+                                    .select("a", "b")), "first-links")
+    known = connected_components(links)
+    part = lambda x: known.select(F.col("node").alias(x), F.col("component").alias(f"now_{x}"))
+    others = (pairs.select("a", "b").distinct().join(first, ["a", "b"], "left_anti")
+              .join(part("a"), "a", "left").join(part("b"), "b", "left")
+              .where("coalesce(now_a, a) <> coalesce(now_b, b)").select("a", "b"))
+    more = similar_pairs(docs, materialize(others, "other-pairs"), key, text)
+    return connected_components(links.union(more.where("linked").select("a", "b")))
 
 
 def shingle_counts(docs: DataFrame, key: str, text: str) -> DataFrame:
