@@ -192,6 +192,18 @@ def benchmark_indexes(benchmark: DataFrame, item: str, text: str, window: int,
     return out
 
 
+def _search(docs: DataFrame, text: str, keep: list[str], index) -> DataFrame:
+    """``keep`` and the columns of ``FIELDS`` for every row, by one index."""
+    return textscan.map_text(docs, text, keep, FIELDS, lambda column: _find(column, *index.value))
+
+
+def _unite(passes: list[DataFrame], keys: list[str]) -> DataFrame:
+    """One row for each row searched, with what any of the indexes found in it."""
+    together = lambda name: F.array_sort(F.array_distinct(F.flatten(F.collect_list(name))))
+    return (reduce(DataFrame.unionByName, passes).groupBy(*keys, "n_words")
+            .agg(together("hit_words").alias("hit_words"), together("items").alias("items")))
+
+
 def find_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
                   item: str = "item_id", window: int = WINDOW_WORDS,
                   index_words: int = INDEX_WORDS) -> DataFrame:
@@ -205,17 +217,12 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", te
     stays bounded whatever the size of the benchmark.
     """
     indexes = benchmark_indexes(benchmark, item, text, window, index_words)
-    search = lambda df, keep, index: textscan.map_text(
-        df, text, keep, FIELDS, lambda column: _find(column, *index.value))
     if len(indexes) == 1:
-        return search(docs, [key], indexes[0])
+        return _search(docs, text, [key], indexes[0])
     numbered = materialize(docs.select(key, text, F.monotonically_increasing_id().alias("__row")),
                            "numbered-texts")
-    passes = [search(numbered, [key, "__row"], index) for index in indexes]
-    together = lambda name: F.array_sort(F.array_distinct(F.flatten(F.collect_list(name))))
-    return (reduce(DataFrame.unionByName, passes).groupBy("__row", key, "n_words")
-            .agg(together("hit_words").alias("hit_words"), together("items").alias("items"))
-            .drop("__row"))
+    passes = [_search(numbered, text, [key, "__row"], index) for index in indexes]
+    return _unite(passes, [key, "__row"]).drop("__row")
 
 
 def is_contaminated() -> Column:
@@ -226,17 +233,29 @@ def is_contaminated() -> Column:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text",
                       window: int = WINDOW_WORDS, index_words: int = INDEX_WORDS) -> DataFrame:
-    """``docs``, all columns, without the rows whose text ``is_contaminated`` by ``benchmark``."""
-    for index in benchmark_indexes(benchmark, "item_id", "text", window, index_words):
-        def clean(column: pa.Array, index=index) -> np.ndarray:
-            keep = np.ones(len(column), bool)
-            tables, keys = index.value
-            for first, bounds, hit, _ in search_texts(column, tables, len(keys)):
-                n_hit = np.diff(np.concatenate([[0], np.cumsum(hit)])[bounds])
-                keep[first:first + len(n_hit)] = (n_hit == 0) | (20 * n_hit < np.diff(bounds))
-            return keep
-        docs = textscan.filter_text(docs, text, clean)
-    return docs
+    """``docs``, all columns, without the rows whose text ``is_contaminated`` by ``benchmark``.
+
+    The rule looks at the words that all indexes hit together, so the size of an index doesn't
+    change the result.
+    """
+    indexes = benchmark_indexes(benchmark, "item_id", "text", window, index_words)
+    if len(indexes) > 1:
+        numbered = materialize(docs.withColumn("__row", F.monotonically_increasing_id()),
+                               "numbered-documents")
+        passes = [_search(numbered, text, ["__row"], index).where(F.size("hit_words") > 0)
+                  for index in indexes]
+        found = _unite(passes, ["__row"]).where(is_contaminated())
+        return numbered.join(found, "__row", "left_anti").select(*docs.columns)
+
+    def clean(column: pa.Array) -> np.ndarray:
+        keep = np.ones(len(column), bool)
+        tables, keys = indexes[0].value
+        for first, bounds, hit, _ in search_texts(column, tables, len(keys)):
+            n_hit = np.diff(np.concatenate([[0], np.cumsum(hit)])[bounds])
+            keep[first:first + len(n_hit)] = (n_hit == 0) | (20 * n_hit < np.diff(bounds))
+        return keep
+
+    return textscan.filter_text(docs, text, clean)
 
 
 def benchmark_contamination(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -222,6 +222,18 @@ def test_benchmark_passages(spark, docs, none):
     assert decontaminate.find_passages(docs, bench.where("false")).count() == docs.count()
 
 
+def test_hits_of_all_indexes_count_together(spark):
+    a, b = words(13, 78, "q"), words(13, 79, "r")
+    bench = spark.createDataFrame([("a", " ".join(a)), ("b", " ".join(b))], "item_id string, text string")
+    # Each item alone covers under one word in twenty of the first text; both together cover more.
+    table = spark.createDataFrame([(1, " ".join(words(400, 1) + a + b)), (2, " ".join(words(400, 2) + a)),
+                                   (3, " ".join(a)), (3, " ".join(words(9, 3))), (4, None)],
+                                  "doc_id long, text string")
+    one, several = (sorted((r.doc_id, r.text or "") for r in decontaminate.drop_contaminated(
+        table, bench, index_words=size).collect()) for size in (1 << 20, 5))
+    assert one == several and [k for k, _ in one] == [2, 3, 4]
+
+
 def test_languages_on_held_out_texts(spark, docs, none):
     make = lambda letters, i: " ".join("".join(np.random.default_rng((i, k)).choice(list(letters), 5))
                                        for k in range(60))
