@@ -1,8 +1,8 @@
 """Quality rules for web text: repetition inside a document and boilerplate across documents.
 
 Lines that many documents of one host share, such as menus and licence notes, are not content.
-Normalised lines are hashed and counted by distinct document for each host; lines above the
-host's limit are taken away, and a document left with too little is rejected.
+Normalised lines are hashed and counted by distinct document for each host; lines above one
+limit for all hosts are taken away, and a document left with too little is rejected.
 """
 
 from __future__ import annotations
@@ -17,10 +17,9 @@ from sensorcast.llm import textscan
 from sensorcast.session import materialize
 from sensorcast.sources.tables import table_path
 
-# A line is boilerplate in a host when more distinct documents than this have it: the number,
-# and the share of the host's documents.
+# A line is boilerplate in a host when more distinct documents than this have it, however many
+# documents the host has.
 LINE_DOCUMENTS = 10
-LINE_SHARE = 0.05
 # A document is depleted when less than this is left of its words: the number, and the share.
 LEFT_WORDS = 50
 LEFT_SHARE = 0.3
@@ -102,11 +101,11 @@ def measure(column: pa.Array) -> list[pa.Array]:
 
 
 def judge(docs: DataFrame, key: str = "doc_id", text: str = "text", host: str = "source",
-          line_documents: int = LINE_DOCUMENTS, line_share: float = LINE_SHARE) -> DataFrame:
+          line_documents: int = LINE_DOCUMENTS) -> DataFrame:
     """Measures and verdict of every row of ``docs``.
 
     Returns ``key``, the counts of ``COUNTS``, ``base_failed`` (too short, or over half of the
-    words in repeated three-word runs), ``boilerplate_words`` (words on lines above the limits)
+    words in repeated three-word runs), ``boilerplate_words`` (words on lines above the limit)
     and ``kept``. Copies of a text count as one document of their host, so a page isn't taken
     for boilerplate because it was fetched often. A null host is a host of its own; null and
     empty texts have no words and fail; repeated rows are judged alike.
@@ -116,14 +115,12 @@ def judge(docs: DataFrame, key: str = "doc_id", text: str = "text", host: str =
                           [key, "__host"], FIELDS, measure)
         .withColumn("row", F.monotonically_increasing_id())
         .withColumn("__host", F.concat(F.lit("h"), F.coalesce("__host", F.lit("")))), "line-hashes")
-    limits = (measured.select("__host", "content").distinct().groupBy("__host")
-              .agg(F.greatest(F.lit(line_documents), F.count(F.lit(1)) * line_share).alias("limit")))
     lines = measured.select("row", "__host", "content",
                             F.inline(F.arrays_zip(F.col("lines").alias("line"),
                                                   F.col("line_words").alias("words"))))
     common = (lines.select("__host", "line", "content").distinct()
               .groupBy("__host", "line").agg(F.count(F.lit(1)).alias("documents"))
-              .join(limits, "__host").where(F.col("documents") > F.col("limit"))
+              .where(F.col("documents") > line_documents)
               .select("__host", "line"))
     removed = (lines.join(common, ["__host", "line"]).groupBy("row")
                .agg(F.sum("words").alias("boilerplate_words")))

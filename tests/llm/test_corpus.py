@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from sensorcast.llm import (decontaminate, hmm, language, ngram_join, packing, quality, records,
@@ -173,6 +174,17 @@ def test_quality_counts_and_boilerplate(spark, docs, none):
     assert quality.judge(none).count() == 0
 
 
+def test_boilerplate_does_not_depend_on_the_size_of_the_host(spark):
+    notice = " ".join(words(20, 5, "n"))
+    table = [(i, "\n".join([" ".join(words(80, i)), *([notice] if i < shared else [])]), "en", host, 1)
+             for host, size, shared in (("small", 20, 11), ("large", 300, 11), ("rare", 300, 10))
+             for i in range(size)]
+    found = quality.judge(spark.createDataFrame(table, SCHEMA).withColumn(
+        "doc_id", F.concat_ws(" ", "source", "doc_id"))).where("boilerplate_words > 0").collect()
+    assert Counter(r.doc_id.split()[0] for r in found) == {"small": 11, "large": 11}
+    assert {r.boilerplate_words for r in found} == {20}
+
+
 def test_toxic_texts_are_caught(spark, docs, none):
     table = [(i, " ".join([*words(60, i), *(["vilest", "rotten"] if i % 4 == 0 else [])]), int(i % 4 == 0))
              for i in range(400)]
