@@ -141,7 +141,7 @@ def train(labelled: DataFrame, text: str = "text", toxic: str = "toxic", key: st
         return None
     base = positive / n
     # Chi-squared of feature and label, for features more frequent in toxic texts.
-    telling = (counts.where((F.col("n") >= MIN_TEXTS) & (F.col("k") > 2 * base * F.col("n")))
+    telling = (counts.where((F.col("n") >= MIN_TEXTS) & (F.col("k") > base * F.col("n")))
                .select("feature", (F.pow(F.col("k") - base * F.col("n"), 2)
                                    / (F.col("n") * base * (1 - base))).alias("chi"))
                .where(F.col("chi") > SIGNIFICANT)

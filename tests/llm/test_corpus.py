@@ -199,6 +199,17 @@ def test_toxic_texts_are_caught(spark, docs, none):
     assert toxicity.drop_toxic(docs, model).columns == docs.columns
 
 
+@pytest.mark.parametrize("toxic_of_ten", [5, 8])
+def test_toxic_texts_are_caught_when_most_labels_are_toxic(spark, toxic_of_ten):
+    table = [(i, " ".join([*words(60, i), *(["vilest", "rotten"] if i % 10 < toxic_of_ten else [])]),
+              int(i % 10 < toxic_of_ten)) for i in range(600)]
+    labelled = spark.createDataFrame(table, "doc_id long, text string, toxic int")
+    model = toxicity.train(labelled.where("doc_id < 400"))
+    kept = toxicity.drop_toxic(labelled.where("doc_id >= 400"), model).collect()
+    assert not any(r.toxic for r in kept)
+    assert len(kept) > 0.95 * 20 * (10 - toxic_of_ten)
+
+
 def test_language_model_counts_and_likelihood(spark, docs, none, rows):
     found = hmm.score_texts(docs, docs, rounds=1, counted_words=50).collect()
     texts = [(r[0], [*WORD.findall((r[1] or "").lower()), None]) for r in rows]
