@@ -129,6 +129,25 @@ def _select(like: np.ndarray, bounds: np.ndarray):
     return shares, chosen
 
 
+def _word_counts(data: np.ndarray, offsets: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The number of words in each row; 0 for rows without a letter."""
+    sizes = np.diff(bounds)
+    plain = np.add.reduceat(np.append((data | 32) - 97 < 26, False), offsets[:-1]) > 0
+    for i in np.flatnonzero((sizes > 0) & ~plain):
+        if not any(map(str.isalpha, data[offsets[i]:offsets[i + 1]].tobytes().decode("utf-8", "ignore"))):
+            sizes[i] = 0
+    return sizes
+
+
+def has_letter(column: pa.Array) -> np.ndarray:
+    """Whether each text has a letter of any script; null texts have none."""
+    found = np.zeros(len(column), bool)
+    for row, data, offsets in textscan.text_slices(column):
+        bounds = textscan.spans(textscan.LOWER[data], offsets, LETTERS)[2]
+        found[row:row + len(bounds) - 1] = _word_counts(data, offsets, bounds) > 0
+    return found
+
+
 def identify(column: pa.Array, model: LanguageModel):
     """(all proportions, proportions within the selected set) for every text of a column.
 
@@ -139,11 +158,7 @@ def identify(column: pa.Array, model: LanguageModel):
     chosen = np.zeros((len(column), count), np.float32)
     for row, data, offsets in textscan.text_slices(column) if count else ():
         codes, first, bounds = trigrams(data, offsets)
-        sizes = np.diff(bounds)
-        plain = np.add.reduceat(np.append((data | 32) - 97 < 26, False), offsets[:-1]) > 0
-        for i in np.flatnonzero((sizes > 0) & ~plain):
-            if not any(map(str.isalpha, data[offsets[i]:offsets[i + 1]].tobytes().decode("utf-8", "ignore"))):
-                sizes[i] = 0
+        sizes = _word_counts(data, offsets, bounds)
         kept = np.flatnonzero(sizes)
         if not len(kept):
             continue
@@ -185,7 +200,13 @@ def predict(docs: DataFrame, model: LanguageModel, key: str = "doc_id",
 
 
 def drop_undetermined(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """``docs``, all columns, without the rows in which no language can be told."""
+    """``docs``, all columns, without the rows in which no language can be told.
+
+    A model without languages can't tell any text's; then only null texts and texts without a
+    letter are dropped.
+    """
+    if not model.languages:
+        return textscan.filter_text(docs, text, has_letter)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return textscan.filter_text(docs, text, lambda c: identify(c, shared.value)[1].any(axis=1))
 

@@ -272,3 +272,13 @@ def test_languages_on_held_out_texts(spark, docs, none):
     assert found[2].language == found[3].language == "und"
     assert language.predict(none, model).count() == 0
     assert {r.language for r in language.predict(both, language.train(none)).collect()} == {"und"}
+
+
+def test_unlabelled_corpus_keeps_its_texts(spark, docs, rows):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    more = spark.createDataFrame([(90, "12 ¿ 3"), (91, "漢字"), (92, "7 é")], "doc_id long, text string")
+    model = language.train(unlabelled)
+    kept = language.drop_undetermined(unlabelled, model)
+    assert kept.columns == docs.columns
+    assert in_order([r.text] for r in kept.collect()) == in_order((r[1],) for r in rows if (r[1] or "").strip())
+    assert {r.doc_id for r in language.drop_undetermined(more, model).collect()} == {91, 92}
