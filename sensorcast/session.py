@@ -8,12 +8,10 @@ splitting and size-checked broadcast joins).
 
 from __future__ import annotations
 
-import atexit
 import os
 import tempfile
 import uuid
 
-from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
@@ -71,18 +69,26 @@ def checkpoint_root(spark: SparkSession) -> str:
     return folder.get().rstrip("/")
 
 
-_saved: list[str] = []
+_run_folders: dict[str, str] = {}
 
 
-@atexit.register
-def _remove_saved() -> None:
-    """Delete the tables that ``materialize`` made in this process, while Spark still runs."""
-    context = SparkContext._active_spark_context
-    if context is None or context._jsc is None:
-        return
-    for path in _saved:
-        place = context._jvm.org.apache.hadoop.fs.Path(path)
-        place.getFileSystem(context._jsc.hadoopConfiguration()).delete(place, True)
+def _remote(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path`` and the path on it."""
+    context = spark.sparkContext
+    place = context._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(context._jsc.hadoopConfiguration()), place
+
+
+def _run_folder(spark: SparkSession) -> str:
+    """This process's own folder under the shared work folder, deleted when its JVM ends."""
+    root = checkpoint_root(spark)
+    if root not in _run_folders:
+        path = os.path.join(root, f"run-{uuid.uuid4().hex[:12]}")
+        files, place = _remote(spark, path)
+        files.mkdirs(place)
+        files.deleteOnExit(place)
+        _run_folders[root] = path
+    return _run_folders[root]
 
 
 def materialize(df, label: str = "frame"):
@@ -93,15 +99,24 @@ def materialize(df, label: str = "frame"):
     logical plan. The frame is computed exactly once, stored columnar and compressed, and
     read back in partitions sized by the file reader, so a small frame comes back in few
     partitions and a large one keeps its width. The table lives on shared storage and so
-    survives the loss of an executor. It is deleted when the process that made it ends.
+    survives the loss of an executor. It is deleted by ``discard``, or else when the process
+    that made it ends.
     """
     spark = df.sparkSession
     path = scratch_path(spark, label)
     df.write.mode("errorifexists").parquet(path)
-    _saved.append(path)
-    return spark.read.parquet(path)
+    saved = spark.read.parquet(path)
+    saved._saved_path = path
+    return saved
+
+
+def discard(*frames) -> None:
+    """Delete the tables behind frames that ``materialize`` returned; nothing may read them later."""
+    for df in frames:
+        files, place = _remote(df.sparkSession, df._saved_path)
+        files.delete(place, True)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new, unique folder path under the shared work folder for one run's output."""
-    return os.path.join(checkpoint_root(spark), f"{label}-{uuid.uuid4().hex[:12]}")
+    """A new, unique folder path for one run's output, deleted when the process ends."""
+    return os.path.join(_run_folder(spark), f"{label}-{uuid.uuid4().hex[:12]}")
