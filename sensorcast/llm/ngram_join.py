@@ -58,13 +58,13 @@ class CommonShingles:
         return out
 
 
-def shingle_sets(column: pa.Array):
+def shingle_sets(column: pa.Array, words: int = SHINGLE_WORDS):
     """First row, distinct shingles in ascending order, and row bounds, slice by slice."""
     for first, data, offsets in textscan.text_slices(column):
         data = textscan.LOWER[data]
         starts, ends, bounds = textscan.spans(data, offsets, textscan.NOT_SPACE)
         found, bounds = textscan.grams_of_rows(textscan.hash_spans(data, starts, ends), bounds,
-                                               SHINGLE_WORDS)
+                                               words)
         for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
             found[a:b].sort()
         new = np.ones(len(found), bool)
