@@ -26,15 +26,15 @@ from pyspark.sql import types as T
 
 from sensorcast.llm import textscan
 from sensorcast.llm.components import connected_components
-from sensorcast.llm.ngram_join import shingle_sets
-from sensorcast.session import discard, materialize
+from sensorcast.llm.ngram_join import FILTER_BITS, membership, shingle_sets
+from sensorcast.session import materialize
 from sensorcast.sources.tables import table_path
 
 SHINGLE_WORDS = 4
 # Two documents are linked when they share so many percent of the shingles that either has.
 PERCENT = 80
-# A pair that is just similar enough has no band in common with a probability of 5e-8.
-BANDS, BAND_ROWS = 32, 4
+# A pair that is just similar enough has no band in common with a probability of 3e-6.
+BANDS, BAND_ROWS = 24, 4
 # So many documents are compared with one hub in one task.
 HUB_MEMBERS = 2000
 # Blocks of so many documents, if the hubs leave them open, are compared pair by pair. The number
@@ -192,6 +192,27 @@ def compare(texts: DataFrame, pairs: DataFrame) -> DataFrame:
                      " overlap int, own array<long>, lacked array<long>"))
 
 
+def texts_of(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that occur in ``pairs``, and a few more.
+
+    A Bloom filter of their keys picks them where they are read, so that no other text is moved.
+    """
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    shared = docs.sparkSession.sparkContext.broadcast(membership(ids))
+    places = [F.shiftrightunsigned(F.xxhash64("doc", F.lit(k)), 64 - FILTER_BITS) for k in range(2)]
+
+    def pick(batches):
+        for batch in batches:
+            wanted = np.ones(len(batch), bool)
+            for k in (2, 3):
+                at = batch.column(k).to_numpy()
+                wanted &= (shared.value[at >> 6] >> (at & 63)) & 1 == 1
+            yield batch.select(["doc", "text"]).filter(pa.array(wanted))
+
+    return docs.select("doc", "text", *places).where("doc is not null and text is not null").mapInArrow(
+        pick, docs.schema)
+
+
 def from_majority(compared: DataFrame) -> DataFrame:
     """Restate what sets each document apart from its hub as what sets it apart from the majority.
 
@@ -275,8 +296,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     rows = classes.select(F.col("first").alias("doc"), F.col("first").alias("component"),
                           F.explode("bands").alias("block"))
     pairs = materialize(hub_pairs(materialize(_of_several_groups(rows, "block"), "blocks")), "pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
-    texts = materialize(docs.join(wanted, "doc", "left_semi"), "texts")
+    texts = materialize(texts_of(docs, pairs), "texts")
     known, small = None, SMALL_BLOCK
     while known is None or not pairs.isEmpty():
         compared = materialize(compare(texts, pairs), "compared")
