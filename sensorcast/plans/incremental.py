@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorcast.session import scratch_path
 from sensorcast.sources.tables import read_table
-from sensorcast.streaming import hourly, upsert
+from sensorcast.streaming import hourly, monitor, upsert
 
 
 def streaming_hourly_readings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -31,3 +31,12 @@ def merge_point_log_batches(spark: SparkSession, base_dir: str, n_batches: int =
     table_dir = scratch_path(spark, "readings-table")
     return upsert.merge_in_batches(spark, table_dir, read_table(spark, base_dir, "point_log"),
                                    n_batches)
+
+
+def streaming_forecast_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each model's daily forecast errors, from predictions and measurements that both arrive as streams."""
+    work = scratch_path(spark, "forecast-monitor")
+    table = os.path.join(work, "errors")
+    monitor.run_monitor(spark, os.path.join(base_dir, "model_forecasts[.]parquet"),
+                        os.path.join(base_dir, "feature_table[.]parquet"), os.path.join(work, "checkpoint"), table)
+    return monitor.read_errors(spark, table)

@@ -79,6 +79,12 @@ def _remote(spark: SparkSession, path: str):
     return place.getFileSystem(context._jsc.hadoopConfiguration()), place
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any storage that Spark reads."""
+    files, place = _remote(spark, path)
+    return files.exists(place)
+
+
 def _run_folder(spark: SparkSession) -> str:
     """This process's own folder under the shared work folder, deleted when its JVM ends."""
     root = checkpoint_root(spark)

@@ -23,7 +23,3 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Scan one export table of ``base_dir``."""
     return spark.read.parquet(table_path(base_dir, name))
 
-
-def read_csv_export(spark: SparkSession, path: str) -> DataFrame:
-    """Scan a CSV export with a header, every column as text (types are set explicitly)."""
-    return spark.read.option("header", True).option("inferSchema", False).csv(path)
