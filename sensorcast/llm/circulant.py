@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sensorcast.llm import textscan
-from sensorcast.llm.components import connected_components
+from sensorcast.llm.components import add_links, component_of, connected_components
 from sensorcast.llm.ngram_join import FILTER_BITS, membership, shingle_sets
 from sensorcast.session import materialize
 from sensorcast.sources.tables import table_path
@@ -39,7 +39,7 @@ BANDS, BAND_ROWS = 24, 4
 HUB_MEMBERS = 2000
 # Blocks of so many documents, if the hubs leave them open, are compared pair by pair. The number
 # doubles with every step, so that the steps come to an end.
-SMALL_BLOCK = 20
+SMALL_BLOCK = 40
 SLICE = 1 << 15
 
 # Constants of a 32-bit mixing function that is a permutation of all 32-bit numbers.
@@ -291,7 +291,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     members = with_words.select("doc", *same).join(classes.select(*same, "first"), same)
     twice = (members.groupBy("doc").agg(F.min("first").alias("b"), F.max("first").alias("last"))
              .where("b < last").select("doc", "b"))
-    links = [materialize(members.join(twice, "doc").select(F.col("first").alias("a"), "b").distinct(), "links")]
+    same_key = members.join(twice, "doc").select(F.col("first").alias("a"), "b")
 
     rows = classes.select(F.col("first").alias("doc"), F.col("first").alias("component"),
                           F.explode("bands").alias("block"))
@@ -300,10 +300,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     known, small = None, SMALL_BLOCK
     while known is None or not pairs.isEmpty():
         compared = materialize(compare(texts, pairs), "compared")
-        links.append(compared.where("linked").select("a", "b"))
-        known = connected_components(reduce(DataFrame.union, links))
-        compared = (compared.where("spread").join(known, F.col("a") == F.col("node"), "left")
-                    .withColumn("component", F.coalesce("component", "a")).drop("node"))
+        links = compared.where("linked").select("a", "b")
+        known = connected_components(links.union(same_key)) if known is None else add_links(known, links)
+        compared = component_of(compared.where("spread"), "a", known, "component")
         compared = materialize(from_majority(_of_several_groups(compared, "b")), "open")
         rows = materialize(own_blocks(compared), "blocks")
         pairs = materialize(reduce(DataFrame.union, [
