@@ -115,7 +115,7 @@ def standardize(spark: SparkSession, base_dir: str) -> DataFrame:
     """Standardized value of every feature of every row, and its inverse."""
     table = feature_table(spark, base_dir)
     cols = double_columns(table)
-    stats = scaling.fit_scaler(table, KEYS, cols)
+    stats = scaling.fit_scaler(read_table(spark, base_dir, "feature_table"), KEYS, cols)
     return scaling.standardize_long(table, stats, KEYS, ["row_no"], cols)
 
 

@@ -230,14 +230,15 @@ def grid_search(spark: SparkSession, base_dir: str) -> DataFrame:
 def peak_prepared(spark: SparkSession, base_dir: str, operating: bool = False) -> Prepared:
     """10-row windows labelled with tomorrow's peak, anchored on today's peak, random split.
 
-    ``operating`` keeps hours from 05:00 and adds the calendar columns as features.
+    ``operating`` keeps hours from 05:00 and adds the calendar columns as features; rows then only
+    need their features and the label. Otherwise they must be complete in every column.
     """
     table = feature_table(spark, base_dir)
     if operating:
         table = add_calendar_features(quality.operating_hours(table))
     feats = numeric_inputs(table)
     return prepare_windows(table, 10, 0, PEAK_TARGET, PEAK_ANCHOR, split="random", feats=feats,
-                           complete_cols=feats + [PEAK_TARGET])
+                           complete_cols=feats + [PEAK_TARGET] if operating else None)
 
 
 def numeric_inputs(table: DataFrame) -> list[str]:
