@@ -6,7 +6,6 @@ import math
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from sensorcast.operators import dayahead, forecasts, occupancy, outages, peaks
 from sensorcast.operators.conform import MissingFeatures, conform_to_manifest
