@@ -5,10 +5,10 @@ its transpose. The product is taken in blocks of columns. Shingles have one glob
 ones first, and documents that are similar enough must share one of the first quarter of their
 shingles, so the first block holds only those. Its overlap counts, with the sizes of what is
 left, bound the full overlap; pairs below the bound that their sizes demand are dropped, and the
-remaining columns are multiplied for the others alone.
+remaining columns are multiplied for the others alone. Documents with equal sets are one row.
 
 Groups of near copies would fill the product with pairs that say nothing new. So at first
-each column compares its documents only with one of them, the hub. Documents found to be
+each column of many documents compares them only with one of them, the hub. Documents found to be
 in one component need no further comparison. Others with the same hub are compared by columns
 in an order of their own: first the shingles that the hub lacks, which tell copies apart. A
 copy with many changes then leads with shingles that no other document has, and drops out.
@@ -17,6 +17,7 @@ copy with many changes then leads with shingles that no other document has, and
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sensorcast.llm import textscan
-from sensorcast.llm.components import connected_components
+from sensorcast.llm.components import add_links, component_of, connected_components
 from sensorcast.session import materialize
 from sensorcast.sources.tables import table_path
 
@@ -36,6 +37,10 @@ COMMON_DOCUMENTS = 8
 COMMON_SHINGLES = 1_000_000
 # Documents with one common shingle are spread over so many tasks.
 SPREAD = 64
+# The pairs of so many sets are listed where a shingle's rows meet.
+FEW_SETS = 4
+# Each task skips repeated sets; it remembers about so many.
+SEEN_SETS = 1_000_000
 FILTER_BITS = 25
 PAIRS_AT_ONCE = 256
 
@@ -105,59 +110,105 @@ def common_shingles(docs: DataFrame, text: str) -> CommonShingles:
 
 
 LEADING = "shingle long, doc long, size int, place int, spread int"
-
-
-def leading_columns(docs: DataFrame, key: str, text: str, common: CommonShingles) -> DataFrame:
-    """The first block of the matrix: the leading quarter of each document's shingles.
-
-    Keeps only shingles of two documents or more. Rows of a common shingle, which surely has
-    several, are dealt over ``SPREAD`` tasks.
+MEETINGS = "shingle long, a long, b long, size_a int, size_b int, place_a int, place_b int"
+
+
+def set_names(found: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """A hash of each set of shingles, by which documents with equal sets are one."""
+    sizes = np.diff(bounds)
+    total = sizes.astype(np.uint64)
+    if len(found):
+        total[sizes > 0] += np.add.reduceat(textscan.mix(found * textscan.GRAM_CODES[0]),
+                                            bounds[:-1][sizes > 0])
+    return textscan.mix(total).view(np.int64)
+
+
+def _first_of_each(names: np.ndarray, seen: set) -> np.ndarray:
+    """Marks names not ``seen`` before, and adds them. Forgets all when there are very many."""
+    if len(seen) > SEEN_SETS:
+        seen.clear()
+    new = np.zeros(len(names), bool)
+    for i, name in enumerate(names.tolist()):
+        if name not in seen:
+            seen.add(name)
+            new[i] = True
+    return new
+
+
+def _meetings(rows: pa.Table) -> pa.RecordBatch:
+    """Pairs of sets that share a rare shingle, and single rows of the shingles that more sets have."""
+    shingle, doc, size, place, spread = (rows[c].to_numpy() for c in rows.column_names)
+    new = np.ones(len(doc), bool)
+    new[1:] = (shingle[1:] != shingle[:-1]) | (doc[1:] != doc[:-1])
+    shingle, doc, size, place, spread = (x[new] for x in (shingle, doc, size, place, spread))
+    first = np.flatnonzero(np.append(True, shingle[1:] != shingle[:-1]))
+    crowd = np.diff(np.append(first, len(shingle)))
+    many = (spread > 0) | (np.repeat(crowd, crowd) > FEW_SETS)
+    left, right = [np.flatnonzero(many)], [np.flatnonzero(many)]
+    for k in range(1, FEW_SETS):
+        i = np.flatnonzero(~many[k:] & (shingle[k:] == shingle[:-k]))
+        most = np.minimum(place[i], place[i + k]) + np.minimum(size[i] - place[i], size[i + k] - place[i + k])
+        i = i[_possible(most, size[i], size[i + k])]
+        left.append(i)
+        right.append(i + k)
+    left, right = np.concatenate(left), np.concatenate(right)
+    alone = left == right
+    return pa.RecordBatch.from_arrays(
+        [pa.array(shingle[left]), pa.array(doc[left]), pa.array(doc[right], mask=alone),
+         pa.array(size[left]), pa.array(size[right], mask=alone),
+         pa.array(place[left]), pa.array(place[right], mask=alone)],
+        ["shingle", "a", "b", "size_a", "size_b", "place_a", "place_b"])
+
+
+def leading_columns(texts: DataFrame, common: CommonShingles) -> DataFrame:
+    """The first block of the matrix: the leading quarter of each set's shingles, multiplied.
+
+    ``texts`` has one column. A shingle that ``FEW_SETS`` sets or fewer share gives a row for each
+    pair (a, b) of them that may be similar. A shingle of more sets gives a row for each, without
+    ``b``; rows of a common shingle are dealt over ``SPREAD`` tasks.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(common)
+    shared = texts.sparkSession.sparkContext.broadcast(common)
 
     def lead(batches):
+        seen = set()
         for batch in batches:
-            keys = batch.column(0).to_numpy(zero_copy_only=False)
-            for first, found, bounds in shingle_sets(batch.column(1)):
-                level, sizes = shared.value.level(found), np.diff(bounds)
-                marked = np.add.reduceat(np.append(level > 0, False), bounds[:-1]) if len(sizes) else []
-                for i in np.flatnonzero((np.asarray(marked) > 0) & (sizes > 0)):
+            for _, found, bounds in shingle_sets(batch.column(0)):
+                names, sizes = set_names(found, bounds), np.diff(bounds)
+                fresh = _first_of_each(names, seen)
+                level = shared.value.level(found)
+                marked = np.concatenate([[0], np.cumsum(level > 0)])[bounds]
+                for i in np.flatnonzero(fresh & (np.diff(marked) > 0)):
                     a, b = bounds[i], bounds[i + 1]
                     order = np.argsort(level[a:b], kind="stable")
                     found[a:b], level[a:b] = found[a:b][order], level[a:b][order]
                 rows = textscan.row_of(bounds)
                 place = np.arange(len(found)) - bounds[rows]
-                front = np.flatnonzero(place <= sizes[rows] // 4)
+                front = np.flatnonzero((place <= sizes[rows] // 4) & fresh[rows])
                 rows, place, level, found = rows[front], place[front], level[front], found[front]
-                docs_of = keys[first + rows].astype(np.int64)
-                spread = np.where(level > 0, 1 + (textscan.mix(docs_of.astype(np.uint64))
-                                                  % np.uint64(SPREAD)).astype(np.int64), 0)
+                spread = np.where(level > 0, 1 + (names[rows] & (SPREAD - 1)), 0)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(found.view(np.int64)), pa.array(docs_of),
+                    [pa.array(found.view(np.int64)), pa.array(names[rows]),
                      *(pa.array(x, pa.int32()) for x in (sizes[rows], place, spread))],
                     ["shingle", "doc", "size", "place", "spread"])
 
-    def repeated(batches):
-        # Rows come in the order of their shingles. A row without a twin so far is held back
-        # until the next one is seen.
-        held, before = [], None
-        for batch in batches:
-            rows = pa.Table.from_batches([*held, batch])
-            found = rows["shingle"].to_numpy()
-            if not len(found):
+    def meet(batches):
+        # Rows come in the order of their shingles. Those of the last rare one wait for the next batch.
+        held = []
+        for batch in chain(batches, [None]):
+            parts = held if batch is None else [*held, batch]
+            if not sum(map(len, parts)):
                 continue
-            keep = rows["spread"].to_numpy() > 0
-            twins = found[1:] == found[:-1]
-            keep[1:] |= twins
-            keep[:-1] |= twins
-            keep[0] |= before is not None and found[0] == before
-            held = [] if keep[-1] else rows.slice(len(found) - 1).to_batches()
-            before = found[-1] if keep[-1] else None
-            yield from rows.filter(pa.array(keep)).to_batches()
+            rows = pa.Table.from_batches(parts)
+            end = len(rows)
+            if batch is not None and rows["spread"][-1].as_py() == 0:
+                shingle = rows["shingle"].to_numpy()
+                end = int(np.searchsorted(shingle, shingle[-1]))
+            held = rows.slice(end).to_batches()
+            if end:
+                yield _meetings(rows.slice(0, end))
 
-    return (docs.select(F.col(key).cast("long"), text).where(F.col(key).isNotNull())
-            .mapInArrow(lead, LEADING).repartition("shingle", "spread")
-            .sortWithinPartitions("shingle").mapInArrow(repeated, LEADING).drop("spread"))
+    return (texts.mapInArrow(lead, LEADING).repartition("shingle", "spread")
+            .sortWithinPartitions("shingle", "doc").mapInArrow(meet, MEETINGS))
 
 
 def _possible(overlap, size, other):
@@ -170,23 +221,29 @@ def _rest(a: str, b: str):
     return F.least(F.col("size_a") - F.col(a) - 1, F.col("size_b") - F.col(b) - 1)
 
 
-def _bounded(matches: DataFrame) -> DataFrame:
+def _bounded(matches: DataFrame, ids: list[str], elsewhere: DataFrame | None = None) -> DataFrame:
     """Add up the overlap of each pair in the leading columns; keep pairs that can still pass.
 
-    ``matches`` has a row (a, b, component_a, component_b, size_a, size_b, place_a, place_b) for
-    each shared column. As all documents have their shingles in one order, those that two documents
+    ``matches`` has a row (a, b, size_a, size_b, place_a, place_b, and the other ``ids``) for each
+    shared column. As all documents have their shingles in one order, those that two documents
     share follow each other in both. The first one that is not seen here is thus behind the leading
     quarter of one document, and behind the last shared place of the other; so are all after it.
+    ``elsewhere`` (doc, columns) counts leading columns of a document that ``matches`` leaves out.
     """
     behind = lambda x: F.col(f"size_{x}") - F.floor(F.col(f"size_{x}") / 4) - 1
     after = lambda x: F.col(f"size_{x}") - F.col(f"last_{x}") - 1
     unseen = F.greatest(F.least(behind("a"), after("b")), F.least(behind("b"), after("a")))
+    pairs = (matches.groupBy("a", "b", "size_a", "size_b", *ids)
+             .agg(F.count(F.lit(1)).alias("overlap"), F.max("place_a").alias("last_a"),
+                  F.max("place_b").alias("last_b")))
     most = F.col("overlap") + unseen
-    return (matches.groupBy("a", "b", "component_a", "component_b", "size_a", "size_b")
-            .agg(F.count(F.lit(1)).alias("overlap"), F.max("place_a").alias("last_a"),
-                 F.max("place_b").alias("last_b"))
-            .where(_possible(most, F.col("size_a"), F.col("size_b")))
-            .select("a", "b", "component_a", "component_b", _hope(most)))
+    if elsewhere is not None:
+        for x in "ab":
+            pairs = pairs.join(elsewhere.select(F.col("doc").alias(x), F.col("columns").alias(f"more_{x}")),
+                               x, "left")
+        most += F.coalesce(F.least(*(F.coalesce(f"more_{x}", F.lit(0)) for x in "ab")), F.lit(0))
+    return (pairs.where(_possible(most, F.col("size_a"), F.col("size_b")))
+            .select("a", "b", *ids, _hope(most)))
 
 
 def _hope(overlap: Column) -> Column:
@@ -232,7 +289,7 @@ def _matches(columns: DataFrame, by: list[str]) -> DataFrame:
 
 def pairs_of_several_hubs(columns: DataFrame) -> DataFrame:
     """Pairs (a, b) of documents with different hubs that may be similar, as from ``_bounded``."""
-    return _bounded(_matches(columns, ["shingle"]).where("hub_a <> hub_b"))
+    return _bounded(_matches(columns, ["shingle"]).where("hub_a <> hub_b"), ["component_a", "component_b"])
 
 
 def pairs_of_one_hub(columns: DataFrame) -> DataFrame:
@@ -266,24 +323,40 @@ def membership(ids: DataFrame) -> np.ndarray:
     return out
 
 
-def similar_pairs(docs: DataFrame, pairs: DataFrame, key: str, text: str) -> DataFrame:
-    """``pairs`` (a, b) with ``linked``, whether their similarity over all columns is 0.75 or more.
+def texts_of_sets(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
+    """One text (``doc``, ``text``) for each set of shingles in ``pairs``, and a few more.
 
-    Also returns the ``size`` of ``a``, how many of its shingles are its ``own`` and not in ``b``,
-    and its ``leading`` shingles in an order that puts those first. Only the texts of documents in some pair are moved; they are smaller than their shingles.
+    ``docs`` has (id, text) and ``sets`` the smallest ``id`` with each set ``doc``. A Bloom filter
+    picks the texts where they are read, so that no others are moved.
     """
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    shared = docs.sparkSession.sparkContext.broadcast(membership(ids))
-    place = [F.shiftrightunsigned(F.xxhash64(F.col(key).cast("long"), F.lit(k)), 64 - FILTER_BITS)
-             for k in range(2)]
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
+    shared = docs.sparkSession.sparkContext.broadcast(membership(sets.join(wanted, "doc").select("id")))
+    places = [F.shiftrightunsigned(F.xxhash64("id", F.lit(k)), 64 - FILTER_BITS) for k in range(2)]
 
     def pick(batches):
+        seen = set()
         for batch in batches:
-            wanted = np.ones(len(batch), bool)
-            for k in (2, 3):
+            near = np.ones(len(batch), bool)
+            for k in (1, 2):
                 at = batch.column(k).to_numpy().astype(np.int64)
-                wanted &= (shared.value[at >> 6] >> (at & 63)) & 1 == 1
-            yield batch.select(["doc", "text"]).filter(pa.array(wanted))
+                near &= (shared.value[at >> 6] >> (at & 63)) & 1 == 1
+            texts = batch.column(0).filter(pa.array(near))
+            names = np.concatenate([np.zeros(0, np.int64), *(
+                set_names(found, bounds) for _, found, bounds in shingle_sets(texts))])
+            new = pa.array(_first_of_each(names, seen))
+            yield pa.RecordBatch.from_arrays([pa.array(names).filter(new), texts.filter(new)], ["doc", "text"])
+
+    return (docs.select("text", *places).mapInArrow(pick, "doc long, text string")
+            .groupBy("doc").agg(F.first("text").alias("text")))
+
+
+def similar_pairs(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``pairs`` (a, b) with ``linked``, whether their similarity over all columns is 0.75 or more.
+
+    Also returns the ``size`` of ``a``, how many of its shingles are its ``own`` and not in ``b``,
+    and its ``leading`` shingles in an order that puts those first.
+    """
+    texts = texts_of_sets(docs, sets, pairs)
 
     def rows_of(column: pa.Array) -> list[np.ndarray]:
         return [found[a:b] for _, found, bounds in shingle_sets(column)
@@ -307,70 +380,94 @@ def similar_pairs(docs: DataFrame, pairs: DataFrame, key: str, text: str) -> Dat
                      textscan.lists(np.concatenate(leading).view(np.int64), bounds, pa.int64())],
                     ["a", "b", "linked", "size", "own", "leading"])
 
-    texts = (docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"),
-                         *(p.alias(f"bit{k}") for k, p in enumerate(place)))
-             .where("doc is not null").mapInArrow(pick, "doc long, text string"))
     side = lambda x: texts.select(F.col("doc").alias(x), F.col("text").alias(f"text_{x}"))
     return (pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")
             .mapInArrow(compare, "a long, b long, linked boolean, size int, own int, leading array<long>"))
 
 
-def _label(columns: DataFrame, known: DataFrame) -> DataFrame:
-    """``columns`` with the component of each document, itself where none is known."""
-    return (columns.join(known, F.col("doc") == F.col("node"), "left")
-            .withColumn("component", F.coalesce("component", "doc")).drop("node"))
+def shingle_sets_of(docs: DataFrame) -> DataFrame:
+    """``id``, number of distinct shingles ``n_shingles`` and set ``doc`` of every row of ``docs``."""
+    def measure(column: pa.Array) -> list[pa.Array]:
+        sizes, names = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for _, found, bounds in shingle_sets(column):
+            sizes.append(np.diff(bounds))
+            names.append(set_names(found, bounds))
+        return [pa.array(np.concatenate(sizes)), pa.array(np.concatenate(names))]
 
+    return textscan.map_text(docs, "text", ["id"], [T.StructField("n_shingles", T.LongType()),
+                                                    T.StructField("doc", T.LongType())], measure)
 
-def similarity_components(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``node`` and ``component`` of every document that is linked with another one.
 
-    Two documents are linked when they share at least three quarters of all distinct shingles
-    that either has; a text of one to four words has one shingle, its words. The component is the
-    smallest key reachable by links. Null and empty texts and null keys are linked with
-    nothing. Keys are integers; rows with equal keys count as one document with the links of all.
+def linked_sets(docs: DataFrame, sets: DataFrame, same: DataFrame) -> DataFrame:
+    """``node`` and ``component`` of every set of shingles that is linked with another one.
+
+    ``docs`` has (id, text), ``sets`` the smallest ``id`` with each set ``doc``, and ``same`` holds
+    links (a, b) that are known beforehand.
     """
-    columns = materialize(leading_columns(docs, key, text, common_shingles(docs, text)),
-                          "leading-columns")
+    meetings = materialize(leading_columns(docs.select("text"), common_shingles(docs, "text")),
+                           "leading-columns")
+    columns = meetings.where("b is null").select("shingle", F.col("a").alias("doc"),
+                                                 F.col("size_a").alias("size"), F.col("place_a").alias("place"))
+    few = materialize(_bounded(meetings.where("b is not null"), [],
+                               columns.groupBy("doc").agg(F.count(F.lit(1)).alias("columns"))), "few-pairs")
     pairs = materialize(hub_pairs(columns), "hub-pairs")
-    compared = materialize(similar_pairs(docs, pairs, key, text), "compared-pairs")
-    links = compared.where("linked").select("a", "b")
+    compared = materialize(similar_pairs(docs, sets, pairs), "compared-pairs")
+    links = compared.where("linked").select("a", "b").union(same)
     known = connected_components(links)
     hubs = compared.select(F.col("a").alias("doc"), F.col("b").alias("hub"))
 
     # Documents with the same hub, by what sets them apart from it.
-    members = _spanning(_label(compared.select(F.col("a").alias("doc"), F.col("b").alias("hub"), "size",
-                                               "own", "leading"), known), ["hub"])
+    members = _spanning(component_of(compared.select(F.col("a").alias("doc"), F.col("b").alias("hub"), "size",
+                                                     "own", "leading"), "doc", known, "component"), ["hub"])
     near = members.select("hub", "doc", "size", "component", "own",
                           F.posexplode("leading").alias("place", "shingle"))
     inside = pairs_of_one_hub(_spanning(near, ["hub", "shingle"]))
     # All others, by the leading columns that span several components.
-    rest = (_spanning(_label(columns, known), ["shingle"]).join(hubs, "doc", "left")
+    rest = (_spanning(component_of(columns, "doc", known, "component"), ["shingle"]).join(hubs, "doc", "left")
             .withColumn("hub", F.coalesce("hub", "doc")))
     across = pairs_of_several_hubs(rest)
-    pairs = materialize(inside.union(across), "candidate-pairs")
+    few = component_of(component_of(few, "a", known, "of_a"), "b", known, "of_b").where("of_a <> of_b").select(
+        "a", "b", F.least("of_a", "of_b").alias("component_a"), F.greatest("of_a", "of_b").alias("component_b"),
+        "hope")
+    pairs = materialize(inside.union(across).union(few), "candidate-pairs")
     # One link joins two components. So their likeliest pair is compared first, and the others
     # only if that leaves them apart.
     first = materialize(pairs.groupBy("component_a", "component_b")
                         .agg(F.max_by(F.struct("a", "b"), "hope").alias("pair")).select("pair.*"),
                         "likeliest-pairs")
-    links = materialize(links.union(similar_pairs(docs, first, key, text).where("linked")
-                                    .select("a", "b")), "first-links")
-    known = connected_components(links)
-    part = lambda x: known.select(F.col("node").alias(x), F.col("component").alias(f"now_{x}"))
-    others = (pairs.select("a", "b").distinct().join(first, ["a", "b"], "left_anti")
-              .join(part("a"), "a", "left").join(part("b"), "b", "left")
-              .where("coalesce(now_a, a) <> coalesce(now_b, b)").select("a", "b"))
-    more = similar_pairs(docs, materialize(others, "other-pairs"), key, text)
-    return connected_components(links.union(more.where("linked").select("a", "b")))
+    known = add_links(known, similar_pairs(docs, sets, first).where("linked").select("a", "b"))
+    others = (component_of(component_of(pairs.select("a", "b").distinct().join(first, ["a", "b"], "left_anti"),
+                                        "a", known, "of_a"), "b", known, "of_b")
+              .where("of_a <> of_b").select("a", "b"))
+    more = similar_pairs(docs, sets, materialize(others, "other-pairs"))
+    return add_links(known, more.where("linked").select("a", "b"))
 
 
-def shingle_counts(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """``key`` and the number of distinct shingles of every row of ``docs``."""
-    def count(column: pa.Array) -> list[pa.Array]:
-        sizes = [np.diff(bounds) for _, _, bounds in shingle_sets(column)]
-        return [pa.array(np.concatenate([np.zeros(0, np.int64), *sizes]))]
+def similarity_components(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``node``, ``n_shingles`` and ``component`` of every row of ``docs``.
 
-    return textscan.map_text(docs, text, [key], [T.StructField("n_shingles", T.LongType())], count)
+    Two documents are linked when they share at least three quarters of all distinct shingles
+    that either has; a text of one to four words has one shingle, its words. The component is the
+    smallest key reachable by links. Null and empty texts are linked with nothing, and so are
+    null keys, whose component is null. Keys are integers; rows with equal keys count as one
+    document with the links of all.
+    """
+    docs = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
+    rows = materialize(shingle_sets_of(docs), "shingle-sets")
+    filled = rows.where("id is not null and n_shingles > 0")
+    sets = materialize(filled.groupBy("doc").agg(F.min("id").alias("id")), "sets")
+    twice = (filled.groupBy("id").agg(F.min("doc").alias("b"), F.max("doc").alias("last"))
+             .where("b < last").select("id", "b"))
+    same = filled.join(twice, "id").select(F.col("doc").alias("a"), "b").distinct()
+    known = linked_sets(docs.where("id is not null and text is not null"), sets, same)
+    least = sets.join(known, F.col("doc") == F.col("node")).groupBy("component").agg(F.min("id").alias("least"))
+    groups = (component_of(sets, "doc", known, "component").join(least, "component", "left")
+              .select("doc", F.coalesce("least", "id").alias("least")))
+    # A row without shingles belongs to the group of other rows with its key, if there are any.
+    empty = rows.where("id is null or n_shingles = 0").select(F.col("id").alias("node"), "n_shingles")
+    of_key = filled.join(groups, "doc").select(F.col("id").alias("node"), "n_shingles", F.col("least").alias("component"))
+    return of_key.union(component_of(empty, "node", of_key.join(empty.select("node").distinct(), "node", "left_semi")
+                                     .groupBy("node").agg(F.min("component").alias("component")), "component"))
 
 
 def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -379,14 +476,11 @@ def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     Of several rows with the kept key all stay.
     """
     extra = similarity_components(docs, key, text).where("node <> component").select(
-        F.col("node").alias(f"{key}__copy"))
+        F.col("node").alias(f"{key}__copy")).distinct()
     return docs.join(extra.hint("shuffle_hash"), F.col(key) == F.col(f"{key}__copy"), "left_anti")
 
 
 def document_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Shingle count and near-duplicate group of every document."""
-    docs = spark.read.parquet(table_path(base_dir, "documents"))
-    groups = similarity_components(docs)
-    return (shingle_counts(docs, "doc_id", "text")
-            .join(groups, F.col("doc_id") == F.col("node"), "left")
-            .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
+    return similarity_components(spark.read.parquet(table_path(base_dir, "documents"))).select(
+        F.col("node").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"))

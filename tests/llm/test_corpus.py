@@ -153,9 +153,9 @@ def test_similarity_groups_equal_brute_force(spark, docs, none, rows):
             for b, y in sets:
                 if None not in (a, b) and group[a] < group[b] and x and 4 * len(x & y) >= 3 * len(x | y):
                     group[b], changed = group[a], True
-    found = {r.node: r.component for r in
-             ngram_join.similarity_components(spark.createDataFrame(table, SCHEMA)).collect()}
-    assert {k: found.get(k, k) for k in group} == group
+    found = ngram_join.similarity_components(spark.createDataFrame(table, SCHEMA)).collect()
+    assert in_order((r.node, r.n_shingles) for r in found) == in_order((k, len(x)) for k, x in sets)
+    assert {r.node: r.component for r in found} == {**group, None: None}
     assert ngram_join.similarity_components(none).count() == 0
     kept = ngram_join.keep_one_of_each(docs)
     assert kept.columns == docs.columns
