@@ -1,8 +1,8 @@
 """A hidden Markov language model: latent word classes that follow each other.
 
-A hidden state emits a symbol and chooses the next state. Frequent words are symbols of their
-own; all others share a symbol with the words of the same ending, within which they are drawn
-in proportion to their counts. So every text has an exact probability, which the scaled forward
+A hidden state emits a symbol and chooses the next state. Words seen often enough are symbols of
+their own; all others share a symbol with the words of the same ending, within which they are
+drawn in proportion to their counts. So every text has an exact probability, which the scaled forward
 recursion computes. Training is Baum-Welch: each task computes the expected counts of its
 texts, Spark adds them up, and the sums are the next parameters.
 """
@@ -10,9 +10,11 @@ texts, Spark adds them up, and the sums are the next parameters.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,15 +25,15 @@ from sensorcast.session import materialize
 from sensorcast.sources.tables import table_path
 
 STATES = 8
-OWN_SYMBOLS = 12_288
 ENDINGS = 4096
-SYMBOLS = OWN_SYMBOLS + ENDINGS
+# Words with so many occurrences are symbols of their own. Every task holds their probabilities, so
+# beyond OWN_WORDS of them only the more frequent ones are.
+OWN_COUNT = 20
+OWN_WORDS = 262_144
 # Words whose counts every task holds; the counts of all others are joined.
 COUNTED_WORDS = 1_000_000
-# Training starts from this many texts, then goes over all of them.
-SEED_TEXTS = 2000
-SEED_ROUNDS = 25
-ROUNDS = 2
+# Each round of training goes over all texts.
+ROUNDS = 8
 # In training, runs of this many words are sequences of their own.
 RUN_WORDS = 128
 LANES = 2048
@@ -39,42 +41,46 @@ END = np.array([0x5851F42D4C957F2D], np.uint64)
 
 
 def tokens(column: pa.Array):
-    """Word hashes, ending classes and row bounds of a batch; every text closes with an end."""
-    words, endings, sizes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    """Word hashes, ending classes and row bounds, slice by slice; every text closes with an end."""
     for _, data, offsets in textscan.text_slices(column):
         data = textscan.LOWER[data]
         starts, ends, bounds = textscan.spans(data, offsets, textscan.NOT_SPACE)
         code = np.zeros(len(starts), np.int64)
         for k in range(1, 4):
             code = code * 257 + np.where(ends - k >= starts, data[np.maximum(ends - k, 0)] + 1, 0)
-        words.append(np.insert(textscan.hash_spans(data, starts, ends), bounds[1:], END[0]))
-        endings.append(np.insert(code * 0x9E3779B1 >> 7 & (ENDINGS - 1), bounds[1:], 0))
-        sizes.append(np.diff(bounds) + 1)
-    return (np.concatenate(words), np.concatenate(endings),
-            np.concatenate([[0], np.cumsum(np.concatenate(sizes))]))
+        yield (np.insert(textscan.hash_spans(data, starts, ends), bounds[1:], END[0]),
+               np.insert(code * 0x9E3779B1 >> 7 & (ENDINGS - 1), bounds[1:], 0),
+               bounds + np.arange(len(bounds)))
 
 
 @dataclass
 class Vocabulary:
     """Counts of the training words: those of frequent words, and totals by ending.
 
-    ``words`` are hashes in ascending order with their ``counts`` and ``symbols``; ``log_size``
-    is, for each ending's symbol, log10 of what a count + 1 is divided by.
+    ``words`` are hashes in ascending order with their ``counts`` and ``symbols``. The first ``own``
+    symbols are words, the others endings; ``log_size`` is, for each ending, log10 of what a
+    count + 1 is divided by.
     """
     words: np.ndarray
     counts: np.ndarray
     symbols: np.ndarray
     log_size: np.ndarray
+    own: int
     total: int
     distinct: int
 
+    @cached_property
+    def near(self) -> np.ndarray:
+        """Marks the leading bits of all ``words``, which rules out most others."""
+        marks = np.zeros(1 << 24, bool)
+        marks[(self.words >> np.uint64(40)).astype(np.int64)] = True
+        return marks
+
     def look_up(self, words: np.ndarray, endings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The count (-1: not held here) and the symbol of each word."""
-        counts, symbols = np.full(len(words), -1), OWN_SYMBOLS + endings
+        counts, symbols = np.full(len(words), -1), self.own + endings
         if len(self.words):
-            near = np.zeros(1 << 24, bool)
-            near[(self.words >> np.uint64(40)).astype(np.int64)] = True
-            some = np.flatnonzero(near[(words >> np.uint64(40)).astype(np.int64)])
+            some = np.flatnonzero(self.near[(words >> np.uint64(40)).astype(np.int64)])
             # Equal words are looked up once.
             different, back = np.unique(words[some], return_inverse=True)
             at = np.minimum(np.searchsorted(self.words, different), len(self.words) - 1)
@@ -91,11 +97,11 @@ def count_words(texts: DataFrame) -> DataFrame:
     """``word`` (hash), ``ending`` and number ``n`` of every different token of the texts."""
     def count(batches):
         for batch in batches:
-            words, endings, _ = tokens(batch.column(0))
-            found, first, n = np.unique(words, return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(found.view(np.int64)), pa.array(endings[first], pa.int32()), pa.array(n)],
-                ["word", "ending", "n"])
+            for words, endings, _ in tokens(batch.column(0)):
+                found, first, n = np.unique(words, return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(found.view(np.int64)), pa.array(endings[first], pa.int32()), pa.array(n)],
+                    ["word", "ending", "n"])
 
     return (texts.mapInArrow(count, "word long, ending int, n long").groupBy("word")
             .agg(F.first("ending").alias("ending"), F.sum("n").alias("n")))
@@ -113,14 +119,14 @@ def build_vocabulary(counts: DataFrame, counted_words: int = COUNTED_WORDS) -> V
     order = np.argsort(words)
     words, n, ending = words[order], n[order], held["ending"].to_numpy()[order]
     symbols = np.full(len(words), -1)
-    own = np.lexsort([words, -n])[:OWN_SYMBOLS]
-    own = np.union1d(own, np.flatnonzero(words == END))[:OWN_SYMBOLS]
+    own = np.lexsort([words, -n])[:OWN_WORDS]
+    own = np.union1d(own[n[own] >= OWN_COUNT], np.flatnonzero(words == END)).astype(np.int64)
     symbols[own] = np.arange(len(own))
     by_ending = counts.groupBy("ending").agg((F.sum("n") + F.count(F.lit(1))).alias("size")).toArrow()
     size = np.ones(ENDINGS)
     size[by_ending["ending"].to_numpy()] += by_ending["size"].to_numpy()
     np.subtract.at(size, ending[own], n[own] + 1)
-    return Vocabulary(words, n, symbols, np.log10(size), int(levels.tokens.sum()),
+    return Vocabulary(words, n, symbols, np.log10(size), len(own), int(levels.tokens.sum()),
                       int(levels.words.sum()))
 
 
@@ -134,7 +140,7 @@ class Model:
     @classmethod
     def from_counts(cls, counts: np.ndarray) -> Model:
         """Normalise expected counts: a row for each symbol, then transitions, then starts."""
-        emit, step, first = counts[:SYMBOLS], counts[SYMBOLS:-1] + 0.1, counts[-1] + 0.1
+        emit, step, first = counts[:-STATES - 1], counts[-STATES - 1:-1] + 0.1, counts[-1] + 0.1
         # A little of every symbol's overall share keeps each text possible in each state.
         emit = emit + 1e-3 * (emit.sum(axis=1, keepdims=True) + 1) + 1e-6
         return cls((first / first.sum()).astype(np.float32),
@@ -151,7 +157,8 @@ def expected_counts(symbols: np.ndarray, bounds: np.ndarray, model: Model) -> np
     lengths = np.minimum(np.repeat(bounds[1:], pieces) - starts, RUN_WORDS)
     order = np.argsort(-lengths, kind="stable")
     starts, lengths = starts[order], lengths[order]
-    out = np.zeros((SYMBOLS + STATES + 1, STATES))
+    kinds = len(model.emit)
+    out = np.zeros((kinds + STATES + 1, STATES))
     for i in range(0, len(starts), LANES):
         begin, size = starts[i:i + LANES], lengths[i:i + LANES]
         live = np.searchsorted(-size, -np.arange(size[0]), "left")
@@ -174,12 +181,12 @@ def expected_counts(symbols: np.ndarray, bounds: np.ndarray, model: Model) -> np
                 reach = back @ model.step.T
                 before = forward[t - 1][:live[t]]
                 weight = (before * reach).sum(axis=1, keepdims=True)
-                out[SYMBOLS:-1] += model.step * ((before / weight).T @ back)
+                out[kinds:-1] += model.step * ((before / weight).T @ back)
                 later = reach / reach.max(axis=1, keepdims=True)
         out[-1] += forward[0].sum(axis=0)
         flat, state = np.concatenate(seen), np.concatenate(forward)
         for k in range(STATES):
-            out[:SYMBOLS, k] += np.bincount(flat, state[:, k], minlength=SYMBOLS)
+            out[:kinds, k] += np.bincount(flat, state[:, k], minlength=kinds)
     return out
 
 
@@ -199,39 +206,47 @@ def log_likelihood(symbols: np.ndarray, bounds: np.ndarray, model: Model) -> np.
     return out
 
 
-def train(texts: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS) -> Model:
-    """Baum-Welch over all texts, started from a model of ``SEED_TEXTS`` of them."""
-    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
-    rng = np.random.default_rng(7)
-    sample = texts.limit(SEED_TEXTS).toArrow().column(0).combine_chunks()
-    words, endings, bounds = tokens(sample)
-    symbols = vocabulary.look_up(words, endings)[1]
-    # Words of one text tend to share a state, so texts start in random states, not words.
-    start = np.zeros((SYMBOLS + STATES + 1, STATES))
-    start[SYMBOLS:-1] = 1 + 50 * np.eye(STATES)
-    np.add.at(start, (symbols, np.repeat(rng.integers(0, STATES, len(bounds) - 1), np.diff(bounds))), 1)
-    model = Model.from_counts(start)
-    for _ in range(SEED_ROUNDS if len(symbols) else 0):
-        model = Model.from_counts(expected_counts(symbols, bounds, model))
+def first_counts(symbols: np.ndarray, words: np.ndarray, bounds: np.ndarray, kinds: int) -> np.ndarray:
+    """Counts to start from, laid out as those of ``expected_counts``.
+
+    Words of one text tend to share a state, so every text is in one state, drawn by its words.
+    """
+    out = np.zeros((kinds + STATES + 1, STATES))
+    states = (textscan.mix(np.add.reduceat(words, bounds[:-1])) % np.uint64(STATES)).astype(np.int64)
+    sizes = np.diff(bounds)
+    np.add.at(out, (symbols, np.repeat(states, sizes)), 1)
+    np.add.at(out, (kinds + states, states), sizes)
+    # One step in seven leads to another state.
+    out[kinds:-1] += out[kinds:-1].sum(axis=1, keepdims=True) / (6 * STATES)
+    return out
+
 
+def train(texts: DataFrame, vocabulary: Broadcast, rounds: int = ROUNDS) -> Model:
+    """Baum-Welch: ``rounds`` times over all texts, after one pass that deals them to states."""
+    kinds = vocabulary.value.own + ENDINGS
     columns = [f"state{k}" for k in range(STATES)]
-    for _ in range(rounds):
+    model = None
+    for _ in range(rounds + 1):
         current = texts.sparkSession.sparkContext.broadcast(model)
 
         def count(batches, current=current):
+            total = np.zeros((kinds + STATES + 1, STATES))
             for batch in batches:
-                words, endings, bounds = tokens(batch.column(0))
-                found = expected_counts(shared.value.look_up(words, endings)[1], bounds, current.value)
-                rows = np.flatnonzero(found.any(axis=1))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(rows, pa.int32()), *(pa.array(found[rows, k]) for k in range(STATES))],
-                    ["place", *columns])
+                for words, endings, bounds in tokens(batch.column(0)):
+                    symbols = vocabulary.value.look_up(words, endings)[1]
+                    total += (first_counts(symbols, words, bounds, kinds) if current.value is None
+                              else expected_counts(symbols, bounds, current.value))
+            rows = np.flatnonzero(total.any(axis=1))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(rows, pa.int32()), *(pa.array(total[rows, k]) for k in range(STATES))],
+                ["place", *columns])
 
         sums = (texts.mapInArrow(count, "place int, " + ", ".join(f"{c} double" for c in columns))
                 .groupBy("place").agg(*(F.sum(c).alias(c) for c in columns)).toArrow())
-        counts = np.zeros_like(start)
+        counts = np.zeros((kinds + STATES + 1, STATES))
         counts[sums["place"].to_numpy()] = np.stack([sums[c].to_numpy() for c in columns], axis=1)
         model = Model.from_counts(counts)
+        current.destroy()
     return model
 
 
@@ -246,18 +261,21 @@ def _score(column: pa.Array, vocabulary: Vocabulary, model: Model) -> list[pa.Ar
     ``log_counts`` adds log10(count + 1); ``log_model`` is the model's score without the
     log10(count + 1) of words that share a symbol.
     """
-    words, endings, bounds = tokens(column)
-    counts, symbols = vocabulary.look_up(words, endings)
-    add = lambda values: np.add.reduceat(values, bounds[:-1]) if len(column) else np.zeros(0)
-    log_count = np.log10(np.maximum(counts, 0) + 1.0)
-    shares = symbols >= OWN_SYMBOLS
-    within = np.where(shares, log_count - vocabulary.log_size[np.maximum(symbols - OWN_SYMBOLS, 0)], 0)
-    rare = counts < 0
-    return [pa.array(np.diff(bounds)), pa.array(add((~rare).astype(np.int64)), pa.int64()),
-            pa.array(add(log_count)),
-            pa.array(log_likelihood(symbols, bounds, model) / np.log(10) + add(within)),
-            textscan.lists(words[rare].view(np.int64), np.concatenate([[0], np.cumsum(rare)])[bounds],
-                           pa.int64())]
+    parts = [[np.zeros(0, kind)] for kind in (int, int, float, float, int, int)]
+    for words, endings, bounds in tokens(column):
+        counts, symbols = vocabulary.look_up(words, endings)
+        log_count = np.log10(np.maximum(counts, 0) + 1.0)
+        within = np.where(symbols >= vocabulary.own,
+                          log_count - vocabulary.log_size[np.maximum(symbols - vocabulary.own, 0)], 0)
+        rare = counts < 0
+        add = lambda values, at=bounds[:-1]: np.add.reduceat(values, at)
+        found = (np.diff(bounds), add((~rare).astype(int)), add(log_count),
+                 log_likelihood(symbols, bounds, model) / np.log(10) + add(within),
+                 add(rare.astype(int)), words[rare].view(np.int64))
+        for part, values in zip(parts, found, strict=True):
+            part.append(values)
+    *sums, sizes, rare = map(np.concatenate, parts)
+    return [*map(pa.array, sums), textscan.lists(rare, np.concatenate([[0], np.cumsum(sizes)]), pa.int64())]
 
 
 def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text: str = "text",
@@ -271,11 +289,12 @@ def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text:
     """
     texts = training.select(F.coalesce(F.col(text), F.lit("")).alias("text"))
     counts = materialize(count_words(texts), "word-counts")
+    context = docs.sparkSession.sparkContext
     vocabulary = build_vocabulary(counts, counted_words)
-    model = train(texts, vocabulary, rounds)
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, model))
+    shared = context.broadcast(vocabulary)
+    model = context.broadcast(train(texts, shared, rounds))
     scored = materialize(
-        textscan.map_text(docs, text, [key], FIELDS, lambda c: _score(c, *shared.value))
+        textscan.map_text(docs, text, [key], FIELDS, lambda c: _score(c, shared.value, model.value))
         .withColumn("row", F.monotonically_increasing_id()), "text-scores")
     rare = (scored.select("row", F.explode("rare").alias("word")).join(counts, "word")
             .groupBy("row").agg(F.sum(F.log10(F.col("n") + 1)).alias("more"),

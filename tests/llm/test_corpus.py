@@ -3,6 +3,7 @@
 import re
 import zlib
 from collections import Counter
+from itertools import pairwise, product
 from math import log10
 from pathlib import Path
 
@@ -219,12 +220,26 @@ def test_language_model_counts_and_likelihood(spark, docs, none, rows):
     assert all(abs(r.base_score - want[r.doc_id]) < 1e-6 * (1 + len(want)) * 10 for r in found)
     assert all(r.n_known == r.n_tokens and r.score < 0 for r in found)
     rng = np.random.default_rng(0)
-    model = hmm.Model.from_counts(rng.random((hmm.SYMBOLS + hmm.STATES + 1, hmm.STATES)))
-    symbols, state = rng.integers(0, hmm.SYMBOLS, 30), model.first.astype(float)
+    model = hmm.Model.from_counts(rng.random((40 + hmm.STATES + 1, hmm.STATES)))
+    symbols, state = rng.integers(0, 40, 30), model.first.astype(float)
     for t, s in enumerate(symbols):
         state = (state @ model.step if t else state) * model.emit[s]
     value = hmm.log_likelihood(symbols, np.array([0, 30]), model)[0]
     assert abs(value - np.log(state.sum())) < 1e-3
+    # Expected counts of two short texts, from the probabilities of all paths through the states.
+    symbols, bounds = rng.integers(0, 40, 5), np.array([0, 3, 5])
+    want = np.zeros((40 + hmm.STATES + 1, hmm.STATES))
+    for text in (symbols[:3], symbols[3:]):
+        paths = list(product(range(hmm.STATES), repeat=len(text)))
+        chance = np.array([model.first[p[0]] * np.prod([model.emit[s, k] for s, k in zip(text, p, strict=True)])
+                           * np.prod([model.step[j, k] for j, k in pairwise(p)]) for p in paths])
+        for p, share in zip(paths, chance / chance.sum(), strict=True):
+            want[-1, p[0]] += share
+            for s, k in zip(text, p, strict=True):
+                want[s, k] += share
+            for j, k in pairwise(p):
+                want[40 + j, k] += share
+    assert np.allclose(hmm.expected_counts(symbols, bounds, model), want, atol=1e-4)
     assert hmm.score_texts(none, none, rounds=1).count() == 0
 
 
