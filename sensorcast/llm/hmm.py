@@ -33,7 +33,7 @@ OWN_WORDS = 262_144
 # Words whose counts every task holds; the counts of all others are joined.
 COUNTED_WORDS = 1_000_000
 # Each round of training goes over all texts.
-ROUNDS = 8
+ROUNDS = 4
 # In training, runs of this many words are sequences of their own.
 RUN_WORDS = 128
 LANES = 2048
