@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorcast.functions.names import normalize_header
-from sensorcast.session import path_exists
+from sensorcast.session import materialize, path_exists
 from sensorcast.sources import ingest, readers
 
 # The columns that an export must have, the record's number first.
@@ -49,21 +49,29 @@ def read_export(spark: SparkSession, folder: str, required: tuple[str, ...]) ->
     Empty files have no rows. A file without some required column raises ``MissingColumns`` naming them.
     Values keep their quotes, commas, line breaks and edge spaces.
     """
-    names = [f"_c{i}" for i in range(MAX_COLUMNS)]
-    scan = (spark.read.schema(", ".join(f"{n} string" for n in names))
-            .options(header=False, multiLine=True, quote='"', escape='"', recursiveFileLookup=True,
-                     ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-            .csv(folder).select(F.array(*names).alias("cells"), F.col("_metadata.file_path").alias("file")))
-    first = (scan.withColumn("at", F.monotonically_increasing_id())
-             .groupBy("file").agg(F.min_by("cells", "at").alias("heading")))
-    trimmed = F.transform("heading", lambda h: F.regexp_replace(h, r"^[\s,]+|[\s,]+$", ""))
-    headings = first.select("file", "heading", *(F.array_position(trimmed, c).alias(f"at_{c}") for c in required))
+    # Rows are shorter than the schema. Spark reports each such row as malformed, which is slow, unless it
+    # reads by chosen columns; so the schema has one column more than is ever read.
+    names = [f"_c{i}" for i in range(MAX_COLUMNS + 1)]
+    table = (spark.read.schema(", ".join(f"{n} string" for n in names))
+             .options(header=False, multiLine=True, quote='"', escape='"', recursiveFileLookup=True, columnPruning=True,
+                      ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(folder))
+    scan = lambda width: table.select(F.array(*names[:width]).alias("cells"), F.col("_metadata.file_path").alias("file"))
+    trim = lambda cell: F.regexp_replace(cell, r"^[\s,]+|[\s,]+$", "")
+    # Only numbers are kept of each file's first row, and they are saved: a small table beside the rows.
+    headings = materialize(scan(MAX_COLUMNS).withColumn("row", F.monotonically_increasing_id()).groupBy("file").agg(
+        *(F.min_by(F.array_position(F.transform("cells", trim), c), "row").alias(f"at_{c}") for c in required)), "headings")
     lacks = F.array_compact(F.array(*(F.when(F.coalesce(f"at_{c}", F.lit(0)) == 0, F.lit(c)) for c in required)))
     bad = headings.select("file", lacks.alias("lacks")).where(F.size("lacks") > 0).orderBy("file").first()
     if bad:
         raise MissingColumns(f"{bad.file} has no column {', '.join(bad.lacks)}")
-    return (scan.join(headings, "file").where(~F.col("cells").eqNullSafe(F.col("heading")))
-            .select("file", *(F.get("cells", F.col(f"at_{c}").cast("int") - 1).alias(c) for c in required)))
+    cell = {c: F.get("cells", F.col(f"at_{c}").cast("int") - 1) for c in required}
+    is_heading = F.lit(True)
+    for c in required:
+        is_heading &= F.coalesce(trim(cell[c]) == c, F.lit(False))
+    # Spark may take the rows for the smaller side, as it expects few bytes of a list of cells.
+    widest = headings.agg(F.max(F.greatest(*(f"at_{c}" for c in required)))).first()[0] or 1
+    return scan(widest).join(F.broadcast(headings), "file").where(~is_heading).select(
+        "file", *(cell[c].alias(c) for c in required))
 
 
 def _observations(source: str, rows: DataFrame) -> DataFrame:
