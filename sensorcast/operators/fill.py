@@ -42,15 +42,13 @@ def interpolate(df: DataFrame, keys: list[str], col: str, limit: int = 4,
     first or after the last known value the nearest value is copied into at most ``limit``
     rows.
     """
-    w = _w(keys, order)
-    pos = F.row_number().over(w)
-    staged = df.withColumn("__pos", pos)
+    staged = df.withColumn("__pos", F.row_number().over(_w(keys, order)))
     known = _known(col, F.col("__pos"))
-    staged = staged.withColumns({
-        "__prev": F.last(known, ignorenulls=True).over(
-            w.rowsBetween(Window.unboundedPreceding, 0)),
-        "__next": F.first(known, ignorenulls=True).over(
-            w.rowsBetween(0, Window.unboundedFollowing))})
+    # The next known value is the last one in reverse order. A frame that ends at the series'
+    # end would be searched anew for each row, which grows with the square of its length.
+    until = lambda at: F.last(known, ignorenulls=True).over(
+        Window.partitionBy(*keys).orderBy(at).rowsBetween(Window.unboundedPreceding, 0))
+    staged = staged.withColumns({"__prev": until("__pos"), "__next": until(F.desc("__pos"))})
     k, i, j = F.col("__pos"), F.col("__prev.i"), F.col("__next.i")
     vi, vj = F.col("__prev.v"), F.col("__next.v")
     between = vi + (vj - vi) * (k - i) / (j - i)

@@ -26,3 +26,12 @@ def test_csv_rows_are_not_broadcast(spark, tmp_path):
     assert sorted(map(tuple, found.drop("file").collect())) == [("1", "x", "5"), ("2", None, "6")]
     shared = plan(found).split("== Physical Plan ==")[1].split("BroadcastExchange")
     assert len(shared) == 2 and "FileScan csv" not in shared[1]
+
+
+def test_interpolation_reads_a_series_once(spark):
+    """A frame up to the series' end takes time by the square of its length."""
+    series = spark.range(2000).select(F.lit(1).alias("site_id"), F.col("id").alias("hour"),
+                                      F.when(F.col("id") % 5 == 0, F.col("id").cast("double")).alias("value"))
+    filled = fill.interpolate(series, ["site_id"], "value")
+    assert "unboundedfollowing" not in plan(filled).lower()
+    assert filled.where("hour <= 1995 and abs(value - hour) > 1e-9 or value is null").count() == 0
