@@ -35,3 +35,26 @@ def test_interpolation_reads_a_series_once(spark):
     filled = fill.interpolate(series, ["site_id"], "value")
     assert "unboundedfollowing" not in plan(filled).lower()
     assert filled.where("hour <= 1995 and abs(value - hour) > 1e-9 or value is null").count() == 0
+
+
+@pytest.fixture
+def one_point(spark):
+    """A day of readings of a single point, with small partitions left as they are."""
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    yield spark.range(24 * 12).select(
+        F.col("id").alias("row_id"), F.lit(1).cast("long").alias("site_id"),
+        F.format_string("2024-01-01 %02d:%02d", (F.col("id") / 12).cast("int"), F.col("id") % 12 * 5).alias("logged_at"),
+        F.lit("P").alias("object_name"), F.col("id").cast("string").alias("object_value"))
+    spark.conf.set(name, before)
+
+
+@pytest.mark.parametrize("read", [ingest.clean_readings])
+def test_one_points_readings_are_spread(one_point, read):
+    found = read(one_point)
+    assert found.count() == 24 * 12
+    assert found.select(F.spark_partition_id()).distinct().count() > 2
+    # No readings are gathered in memory before they are spread.
+    physical = plan(found).split("== Physical Plan ==")[1]
+    assert "HashAggregate" not in physical.split("Exchange hashpartitioning")[-1]
