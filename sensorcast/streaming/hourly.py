@@ -1,56 +1,29 @@
 """Incremental hourly means of the point export with Structured Streaming.
 
 Exports arrive as files of point-log rows. Each micro-batch is cleaned like the batch
-ingestion (parsed time, numeric value, sanitized point) and grouped by
-(site_id, point, hour). A stateful ``applyInPandasWithState`` operator keeps, per hour,
-the readings seen so far -- one per time stamp, the largest ``row_id`` winning even across
-batches -- and emits the hour's mean and count whenever it changes. Late rows, however
-late, update their hour, so the state has no timeout; it holds one entry per reading
-time, the same size as the clean readings themselves, and lives in the checkpointed state
-store (configure RocksDB for large volumes).
-
-Updated hours are written by ``foreachBatch`` into one folder per batch id. A replayed
-batch overwrites its own folder, so a restart from the checkpoint never counts an hour
-twice; :func:`read_upserted` reads the table as of the latest update of each key.
+ingestion (parsed time, numeric value, sanitized point) and its readings are added to a table
+of readings, one folder per batch id. Then the hours that the batch touches are computed anew
+from all their readings -- one per time stamp, the largest ``row_id`` winning even across
+batches -- and added to the table of hourly means in the same way. Late rows, however late,
+update their hour.
+
+A replayed batch overwrites its own folders, so a restart from the checkpoint never counts an
+hour twice; :func:`read_upserted` reads the table as of the latest update of each key.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import sys
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import (ArrayType, DoubleType, LongType, StringType, StructField,
-                               StructType, TimestampNTZType)
-
-from sensorcast.functions.timeparse import hour_start
-from sensorcast.sources.readers import point_readings
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-# The Python functions below run on executors; ship them by value so executors need
-# no installed copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from sensorcast.operators.resample import hourly_resample
+from sensorcast.sources.ingest import latest_readings, numeric_readings
 
 KEYS = ["site_id", "point", "hour"]
 
-OUTPUT_SCHEMA = StructType([
-    StructField("site_id", LongType()), StructField("point", StringType()),
-    StructField("hour", TimestampNTZType()), StructField("mean_value", DoubleType()),
-    StructField("n_readings", LongType()),
-])
-
-STATE_SCHEMA = StructType([
-    StructField("ts", ArrayType(LongType())),
-    StructField("row_id", ArrayType(LongType())),
-    StructField("value", ArrayType(DoubleType())),
-])
-
 POINT_LOG_SCHEMA = StructType([
     StructField("row_id", LongType()), StructField("site_id", LongType()),
     StructField("logged_at", StringType()), StructField("object_name", StringType()),
@@ -58,63 +31,44 @@ POINT_LOG_SCHEMA = StructType([
 ])
 
 
-def _update_hour(key: tuple, batches: Iterator[pd.DataFrame],
-                 state: GroupState) -> Iterator[pd.DataFrame]:
-    """Merge new readings of one (site, point, hour) into its state and emit its mean."""
-    if state.exists:
-        ts, row_id, value = state.get
-        latest = {int(t): (int(r), float(v)) for t, r, v in zip(ts, row_id, value)}
-    else:
-        latest = {}
-    for pdf in batches:
-        for t, r, v in zip(pdf["ts_us"].to_numpy(), pdf["row_id"].to_numpy(),
-                           pdf["value"].to_numpy()):
-            t, r = int(t), int(r)
-            if t not in latest or r > latest[t][0]:
-                latest[t] = (r, float(v))
-    times = sorted(latest)
-    state.update((times, [latest[t][0] for t in times], [latest[t][1] for t in times]))
-    values = np.array([latest[t][1] for t in times], dtype="float64")
-    site_id, point, hour = key
-    yield pd.DataFrame({"site_id": [site_id], "point": [point], "hour": [hour],
-                        "mean_value": [float(values.mean())], "n_readings": [len(values)]})
-
-
 def stream_readings(spark: SparkSession, source_dir: str, glob: str | None = None,
                     files_per_batch: int | None = None) -> DataFrame:
-    """Streaming clean readings from point-log files arriving in ``source_dir``."""
+    """Streaming numeric readings from point-log files arriving in ``source_dir``."""
     reader = spark.readStream.schema(POINT_LOG_SCHEMA)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    rows = point_readings(reader.parquet(source_dir))
-    valid = rows.where(F.col("ts").isNotNull() & F.col("value").isNotNull())
-    return valid.select("site_id", "point", hour_start(F.col("ts")).alias("hour"), "row_id",
-                        F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00")
-                                         .cast("timestamp_ntz"), F.col("ts")).alias("ts_us"),
-                        "value")
+    return numeric_readings(reader.parquet(source_dir))
 
 
-def hourly_updates(readings: DataFrame) -> DataFrame:
-    """Stateful hourly mean and count per (site_id, point, hour), emitted on change."""
-    return readings.groupBy(*KEYS).applyInPandasWithState(
-        _update_hour, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+def _upsert_batch(output_dir: str):
+    readings_dir, hours_dir = os.path.join(output_dir, "readings"), os.path.join(output_dir, "hours")
 
-
-def _write_batch(output_dir: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(output_dir, f"batch_id={batch_id}"))
-    return write
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        spark, folder = batch.sparkSession, f"batch_id={batch_id}"
+        latest_readings(batch).write.mode("overwrite").parquet(os.path.join(readings_dir, folder))
+        readings = spark.read.parquet(os.path.join(readings_dir, folder))
+        if batch_id:
+            # Earlier readings outside the batch's time span are skipped by the files' statistics.
+            first, last = readings.agg(F.min("hour"), F.max("hour")).first()
+            earlier = spark.read.parquet(readings_dir).where(
+                (F.col("batch_id") < batch_id) & F.col("hour").between(F.lit(first), F.lit(last)))
+            touched = earlier.drop("batch_id").join(readings.select(*KEYS).distinct(), KEYS, "left_semi")
+            readings = latest_readings(touched.unionByName(readings))
+        hourly_resample(readings).write.mode("overwrite").parquet(os.path.join(hours_dir, folder))
+    return upsert
 
 
 def run_hourly_stream(spark: SparkSession, source_dir: str, checkpoint_dir: str,
                       output_dir: str, glob: str | None = None,
-                      files_per_batch: int | None = 1):
-    """Consume every available file, then stop; rerun with the same checkpoint to resume."""
-    query = (hourly_updates(stream_readings(spark, source_dir, glob, files_per_batch))
-             .writeStream.outputMode("update")
-             .foreachBatch(_write_batch(output_dir))
+                      files_per_batch: int | None = None):
+    """Consume every available file, then stop; rerun with the same checkpoint to resume.
+
+    By default all files that have arrived make one batch; ``files_per_batch`` makes smaller ones.
+    """
+    query = (stream_readings(spark, source_dir, glob, files_per_batch)
+             .writeStream.foreachBatch(_upsert_batch(output_dir))
              .option("checkpointLocation", checkpoint_dir)
              .trigger(availableNow=True)
              .start())
@@ -124,6 +78,6 @@ def run_hourly_stream(spark: SparkSession, source_dir: str, checkpoint_dir: str,
 
 def read_upserted(spark: SparkSession, output_dir: str) -> DataFrame:
     """The hourly table as of the latest update of each (site_id, point, hour)."""
-    updates = spark.read.parquet(output_dir)
+    updates = spark.read.parquet(os.path.join(output_dir, "hours"))
     latest = F.max_by(F.struct("mean_value", "n_readings"), "batch_id").alias("_l")
     return updates.groupBy(*KEYS).agg(latest).select(*KEYS, "_l.mean_value", "_l.n_readings")

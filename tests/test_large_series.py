@@ -28,6 +28,22 @@ def test_csv_rows_are_not_broadcast(spark, tmp_path):
     assert len(shared) == 2 and "FileScan csv" not in shared[1]
 
 
+def test_stream_takes_all_files_at_once_and_late_rows(spark, tmp_path):
+    # Made-up export rows: two readings of one time in different files, then late rows for the same hour.
+    source, check, out = (f"{tmp_path}/{n}" for n in ("log", "check", "out"))
+    add = lambda *rows: spark.createDataFrame(rows, LOG).coalesce(1).write.mode("append").parquet(source)
+    hours = lambda: [(r.mean_value, r.n_readings) for r in hourly.read_upserted(spark, out).orderBy("hour").collect()]
+    add((5, 1, "2024-01-01 00:10", "P", "10"))
+    add((2, 1, "2024-01-01 00:10", "P", "99"), (3, 1, "2024-01-01 02:00", "P", "7"))
+    hourly.run_hourly_stream(spark, source, check, out)
+    assert hours() == [(10.0, 1), (7.0, 1)]
+    assert len(os.listdir(f"{out}/hours")) == 1
+    add((4, 1, "2024-01-01 00:10", "P", "50"), (1, 1, "2024-01-01 00:40", "P", "20"))
+    hourly.run_hourly_stream(spark, source, check, out)
+    hourly.run_hourly_stream(spark, source, check, out)
+    assert hours() == [(15.0, 2), (7.0, 1)]
+
+
 def test_interpolation_reads_a_series_once(spark):
     """A frame up to the series' end takes time by the square of its length."""
     series = spark.range(2000).select(F.lit(1).alias("site_id"), F.col("id").alias("hour"),
