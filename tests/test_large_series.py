@@ -66,7 +66,7 @@ def one_point(spark):
     spark.conf.set(name, before)
 
 
-@pytest.mark.parametrize("read", [ingest.clean_readings])
+@pytest.mark.parametrize("read", [ingest.clean_readings, readers.read_point_log])
 def test_one_points_readings_are_spread(one_point, read):
     found = read(one_point)
     assert found.count() == 24 * 12
