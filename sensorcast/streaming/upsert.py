@@ -19,7 +19,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorcast.sources.ingest import READING_KEYS, clean_readings
+from sensorcast.functions.timeparse import hour_start
+from sensorcast.sources.ingest import READING_KEYS, latest_readings, numeric_readings
 
 COMMIT_PREFIX = "_committed_"
 
@@ -88,12 +89,11 @@ def read_table_version(spark: SparkSession, table_dir: str) -> DataFrame | None:
 def merge_batch(spark: SparkSession, table_dir: str, batch: DataFrame) -> int:
     """Merge raw point-log rows into the reading table; returns the new version number."""
     version = current_version(spark, table_dir)
-    incoming = clean_readings(batch).select(*READING_KEYS, "value", "row_id")
+    combined = numeric_readings(batch)
     current = read_table_version(spark, table_dir)
-    combined = incoming if current is None else current.select(
-        *READING_KEYS, "value", "row_id").unionByName(incoming)
-    merged = combined.groupBy(*READING_KEYS).agg(F.max_by("value", "row_id").alias("value"),
-                                                 F.max("row_id").alias("row_id"))
+    if current is not None:
+        combined = combined.unionByName(current.withColumn("hour", hour_start(F.col("ts"))))
+    merged = latest_readings(combined).drop("hour")
     folder = f"v{version + 1}-{uuid.uuid4().hex[:12]}"
     merged.write.mode("errorifexists").partitionBy("site_id").parquet(f"{table_dir}/{folder}")
     _commit(spark, table_dir, version + 1, folder)

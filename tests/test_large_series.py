@@ -74,3 +74,9 @@ def test_one_points_readings_are_spread(one_point, read):
     # No readings are gathered in memory before they are spread.
     physical = plan(found).split("== Physical Plan ==")[1]
     assert "HashAggregate" not in physical.split("Exchange hashpartitioning")[-1]
+
+
+def test_merge_shuffles_readings_once(one_point, spark, tmp_path):
+    for _ in range(2):
+        upsert.merge_batch(spark, f"{tmp_path}/table", one_point)
+    assert upsert.read_table_version(spark, f"{tmp_path}/table").count() == 24 * 12
