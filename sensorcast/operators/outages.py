@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorcast.functions.timeparse import hour_start
+from sensorcast.session import materialize
 
 # Forward filling closes gaps of up to six hours; longer ones are outages.
 FILLED_HOURS = 6
@@ -20,9 +21,11 @@ def outages(readings: DataFrame, min_hours: int = FILLED_HOURS) -> DataFrame:
     tells whether no other point of the site had a reading during the outage either.
 
     Readings shrink to hours before they are shuffled, so the windows below hold at most one row
-    for each hour of a point's life.
+    for each hour of a point's life. These hours are saved once, as three steps read them; each
+    would parse all readings again.
     """
-    hours = readings.select("site_id", "point", hour_start(F.col("ts")).alias("hour")).distinct()
+    hours = materialize(readings.select("site_id", "point", hour_start(F.col("ts")).alias("hour")).distinct(),
+                        "reading-hours")
     after = lambda *keys: F.lead("hour").over(Window.partitionBy(*keys).orderBy("hour"))
     site = hours.select("site_id", "hour").distinct().withColumn("site_next", after("site_id"))
     last = site.groupBy("site_id").agg(F.max("hour").alias("last"))

@@ -80,3 +80,10 @@ def test_merge_shuffles_readings_once(one_point, spark, tmp_path):
     for _ in range(2):
         upsert.merge_batch(spark, f"{tmp_path}/table", one_point)
     assert upsert.read_table_version(spark, f"{tmp_path}/table").count() == 24 * 12
+
+
+def test_outages_parse_readings_once(one_point):
+    log = one_point.where("row_id < 12 or row_id >= 240")
+    found = outages(readers.point_readings(log))
+    assert [r.hours for r in found.collect()] == [19]
+    assert all("reading-hours" in f for f in found.inputFiles()) and found.inputFiles()
