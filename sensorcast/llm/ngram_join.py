@@ -8,10 +8,12 @@ left, bound the full overlap; pairs below the bound that their sizes demand are
 remaining columns are multiplied for the others alone. Documents with equal sets are one row.
 
 Groups of near copies would fill the product with pairs that say nothing new. So at first
-each column of many documents compares them only with one of them, the hub. Documents found to be
-in one component need no further comparison. Others with the same hub are compared by columns
-in an order of their own: first the shingles that the hub lacks, which tell copies apart. A
-copy with many changes then leads with shingles that no other document has, and drops out.
+each column of many documents compares them only with one of them, the hub: the one with the
+fewest changes of its own. Documents found to be in one component need no further comparison. Others
+with the same hub are compared by columns in an order of their own: first the shingles that the
+hub lacks, which tell copies apart. A copy with many changes then leads with shingles that no
+other document has, and drops out. Documents with different hubs are paired only by a column that
+can be the first one they share, with enough of both behind it.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ from pyspark.sql import types as T
 
 from sensorcast.llm import textscan
 from sensorcast.llm.components import add_links, component_of, connected_components
-from sensorcast.session import materialize
+from sensorcast.session import discard, materialize
 from sensorcast.sources.tables import table_path
 
 SHINGLE_WORDS = 5
@@ -260,10 +262,12 @@ def _fits() -> Column:
 def hub_pairs(columns: DataFrame) -> DataFrame:
     """For each document ``a`` the hub ``b`` with which it shares the most of these columns.
 
-    A column's hub is the document with the smallest key. A hub that shares less than an eighth of
-    the leading columns says little about a document, which then has none.
+    A column's hub is the document that has it at the smallest place. Changed copies have rare
+    shingles before it, so all columns of a group agree on the copy with the fewest changes, and what
+    the others have beyond it is theirs alone. A hub that shares less than an eighth of the leading
+    columns says little about a document, which then has none.
     """
-    hubs = columns.groupBy("shingle").agg(F.min(F.struct("doc", "size", "place")).alias("hub"))
+    hubs = columns.groupBy("shingle").agg(F.min(F.struct("place", "doc", "size")).alias("hub"))
     matches = (columns.join(hubs, "shingle").where("doc <> hub.doc")
                .select(F.col("doc").alias("a"), F.col("hub.doc").alias("b"),
                        F.col("size").alias("size_a"), F.col("hub.size").alias("size_b"),
@@ -280,16 +284,29 @@ def _spanning(columns: DataFrame, by: list[str]) -> DataFrame:
     return columns.join(several, by, "left_semi")
 
 
-def _matches(columns: DataFrame, by: list[str]) -> DataFrame:
-    """Each shared column of two documents of different components that may be similar."""
+def _matches(columns: DataFrame, by: list[str], fits: Column) -> DataFrame:
+    """Each shared column of two documents of different components that ``fits``."""
     side = lambda x: columns.select(*by, F.col("doc").alias(x), *(
         F.col(c).alias(f"{c}_{x}") for c in columns.columns if c not in (*by, "doc")))
-    return side("a").join(side("b"), by).where((F.col("component_a") < F.col("component_b")) & _fits())
+    return side("a").join(side("b"), by).where((F.col("component_a") < F.col("component_b")) & fits)
 
 
 def pairs_of_several_hubs(columns: DataFrame) -> DataFrame:
-    """Pairs (a, b) of documents with different hubs that may be similar, as from ``_bounded``."""
-    return _bounded(_matches(columns, ["shingle"]).where("hub_a <> hub_b"), ["component_a", "component_b"])
+    """Pairs (a, b) of documents with different hubs that may be similar, as from ``_bounded``.
+
+    All that two documents share is in or behind the first column that they share. So a pair needs
+    a column with enough of both documents behind it; then their leading columns are compared.
+    """
+    sizes = F.col("size_a"), F.col("size_b")
+    first = _possible(1 + _rest("place_a", "place_b"), *sizes)
+    pairs = (_matches(columns, ["shingle"], first & (F.col("hub_a") != F.col("hub_b")))
+             .select("a", "b", "component_a", "component_b", *sizes).distinct())
+    leading = columns.groupBy("doc").agg(F.collect_list("shingle").alias("leading"))
+    for x in "ab":
+        pairs = pairs.join(leading.select(F.col("doc").alias(x), F.col("leading").alias(f"leading_{x}")), x)
+    most = (F.size(F.array_intersect("leading_a", "leading_b"))
+            + F.greatest(*(size - F.floor(size / 4) - 1 for size in sizes)))
+    return pairs.where(_possible(most, *sizes)).select("a", "b", "component_a", "component_b", _hope(most))
 
 
 def pairs_of_one_hub(columns: DataFrame) -> DataFrame:
@@ -305,7 +322,7 @@ def pairs_of_one_hub(columns: DataFrame) -> DataFrame:
     # With more own shingles than fit into the leading quarter, some of them are not seen here.
     unseen = F.greatest(F.col("own_a") - F.floor(F.col("size_a") / 4) - 1,
                         F.col("own_b") - F.floor(F.col("size_b") / 4) - 1, F.lit(0))
-    found = _matches(columns, ["hub", "shingle"]).where(own | _possible(in_hub + unseen, *sizes))
+    found = _matches(columns, ["hub", "shingle"], _fits()).where(own | _possible(in_hub + unseen, *sizes))
     most = in_hub + F.col("shared") + unseen
     return (found.groupBy("a", "b", "component_a", "component_b", "size_a", "size_b", "own_a", "own_b")
             .agg(F.sum(own.cast("int")).alias("shared")).where(_possible(most, *sizes))
@@ -410,8 +427,8 @@ def linked_sets(docs: DataFrame, sets: DataFrame, same: DataFrame) -> DataFrame:
                                                  F.col("size_a").alias("size"), F.col("place_a").alias("place"))
     few = materialize(_bounded(meetings.where("b is not null"), [],
                                columns.groupBy("doc").agg(F.count(F.lit(1)).alias("columns"))), "few-pairs")
-    pairs = materialize(hub_pairs(columns), "hub-pairs")
-    compared = materialize(similar_pairs(docs, sets, pairs), "compared-pairs")
+    with_hubs = materialize(hub_pairs(columns), "hub-pairs")
+    compared = materialize(similar_pairs(docs, sets, with_hubs), "compared-pairs")
     links = compared.where("linked").select("a", "b").union(same)
     known = connected_components(links)
     hubs = compared.select(F.col("a").alias("doc"), F.col("b").alias("hub"))
@@ -423,13 +440,14 @@ def linked_sets(docs: DataFrame, sets: DataFrame, same: DataFrame) -> DataFrame:
                           F.posexplode("leading").alias("place", "shingle"))
     inside = pairs_of_one_hub(_spanning(near, ["hub", "shingle"]))
     # All others, by the leading columns that span several components.
-    rest = (_spanning(component_of(columns, "doc", known, "component"), ["shingle"]).join(hubs, "doc", "left")
-            .withColumn("hub", F.coalesce("hub", "doc")))
+    rest = materialize(_spanning(component_of(columns, "doc", known, "component"), ["shingle"])
+                       .join(hubs, "doc", "left").withColumn("hub", F.coalesce("hub", "doc")), "columns-apart")
     across = pairs_of_several_hubs(rest)
-    few = component_of(component_of(few, "a", known, "of_a"), "b", known, "of_b").where("of_a <> of_b").select(
+    apart = component_of(component_of(few, "a", known, "of_a"), "b", known, "of_b").where("of_a <> of_b").select(
         "a", "b", F.least("of_a", "of_b").alias("component_a"), F.greatest("of_a", "of_b").alias("component_b"),
         "hope")
-    pairs = materialize(inside.union(across).union(few), "candidate-pairs")
+    pairs = materialize(inside.union(across).union(apart), "candidate-pairs")
+    discard(meetings, few, with_hubs, compared, rest)
     # One link joins two components. So their likeliest pair is compared first, and the others
     # only if that leaves them apart.
     first = materialize(pairs.groupBy("component_a", "component_b")

@@ -163,6 +163,22 @@ def test_similarity_groups_equal_brute_force(spark, docs, none, rows):
     assert {r.doc_id for r in kept.collect()} == {r[0] for r in rows} - {4, 6, 7}
 
 
+def test_copies_share_the_hub_with_the_fewest_changes(spark):
+    # Document 1 has 12 shingles of its own before those of the group, document 9 has none.
+    own = {1: 12, 2: 5, 3: 8, 9: 0}
+    columns = spark.createDataFrame([(s, doc, 100, n + s) for doc, n in own.items() for s in range(25 - n)],
+                                    "shingle long, doc long, size int, place int")
+    assert {(r.a, r.b) for r in ngram_join.hub_pairs(columns).collect()} == {(1, 9), (2, 9), (3, 9)}
+
+
+def test_documents_with_different_hubs_need_a_first_column_with_enough_behind_it(spark):
+    # Documents 1 and 2 share their first 25 of 100 shingles. Document 3 shares five, behind 20 others.
+    places = {1: range(25), 2: range(25), 3: range(20, 25)}
+    columns = spark.createDataFrame([(s, doc, 100, s, doc, doc) for doc, at in places.items() for s in at],
+                                    "shingle long, doc long, size int, place int, component long, hub long")
+    assert [(r.a, r.b) for r in ngram_join.pairs_of_several_hubs(columns).collect()] == [(1, 2)]
+
+
 def test_quality_counts_and_boilerplate(spark, docs, none):
     menu = "home about contact terms privacy imprint " * 12
     table = [(i, f"{menu}\n" + " ".join(words(80 if i % 2 else 10, i)), "en", "host", 1) for i in range(40)]
