@@ -221,11 +221,20 @@ def first_counts(symbols: np.ndarray, words: np.ndarray, bounds: np.ndarray, kin
     return out
 
 
+def in_long_tasks(texts: DataFrame) -> DataFrame:
+    """``texts`` in two partitions for each core at most.
+
+    Every training task passes on a table as large as the vocabulary, however few its texts are. So
+    the number of tasks follows the cluster and not the corpus.
+    """
+    return texts.coalesce(2 * texts.sparkSession.sparkContext.defaultParallelism)
+
+
 def train(texts: DataFrame, vocabulary: Broadcast, rounds: int = ROUNDS) -> Model:
     """Baum-Welch: ``rounds`` times over all texts, after one pass that deals them to states."""
     kinds = vocabulary.value.own + ENDINGS
     columns = [f"state{k}" for k in range(STATES)]
-    model = None
+    model, texts = None, in_long_tasks(texts)
     for _ in range(rounds + 1):
         current = texts.sparkSession.sparkContext.broadcast(model)
 

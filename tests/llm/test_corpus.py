@@ -227,6 +227,12 @@ def test_toxic_texts_are_caught_when_most_labels_are_toxic(spark, toxic_of_ten):
     assert len(kept) > 0.95 * 20 * (10 - toxic_of_ten)
 
 
+def test_training_tasks_follow_the_cores_and_not_the_corpus(spark):
+    texts = spark.range(400, numPartitions=200).selectExpr("concat('word ', id) AS text")
+    assert hmm.in_long_tasks(texts).rdd.getNumPartitions() <= 2 * spark.sparkContext.defaultParallelism
+    assert hmm.in_long_tasks(texts).count() == 400
+
+
 def test_language_model_counts_and_likelihood(spark, docs, none, rows):
     found = hmm.score_texts(docs, docs, rounds=1, counted_words=50).collect()
     texts = [(r[0], [*WORD.findall((r[1] or "").lower()), None]) for r in rows]
