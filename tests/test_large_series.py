@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sensorcast.operators import fill
 from sensorcast.operators.outages import outages
+from sensorcast.plans import training
 from sensorcast.sources import exports, ingest, readers
 from sensorcast.streaming import hourly, upsert
 
@@ -87,3 +88,16 @@ def test_outages_parse_readings_once(one_point):
     found = outages(readers.point_readings(log))
     assert [r.hours for r in found.collect()] == [19]
     assert all("reading-hours" in f for f in found.inputFiles()) and found.inputFiles()
+
+
+def test_windows_are_stored_once_and_keep_their_split(spark):
+    """Only single rows are joined with the split; a window's values are kept in one column."""
+    table = spark.range(43).select(
+        F.col("id").alias("row_no"), F.lit(1).cast("long").alias("site_id"),
+        F.expr("timestamp_ntz'2024-01-01 00:00:00' + make_dt_interval(0, cast(id as int))").alias("ts"),
+        F.sin("id").alias("load"), F.col("id").cast("double").alias("label"))
+    found = training.prepare_windows(table, 3, 1, "label", "label", feats=["load"]).windows
+    assert "x" not in found.columns
+    assert {r["split"]: (r["n"], r["first"]) for r in found.groupBy("split").agg(
+        F.count("features").alias("n"), F.min("label_raw").alias("first")).collect()} == {
+        "train": (32, 3.0), "validation": (4, 35.0), "test": (4, 39.0)}
