@@ -90,6 +90,10 @@ def test_outages_parse_readings_once(one_point):
     assert all("reading-hours" in f for f in found.inputFiles()) and found.inputFiles()
 
 
+def test_time_text_is_not_split_into_fields(one_point):
+    assert "split(" not in plan(readers.point_readings(one_point))
+
+
 def test_windows_are_stored_once_and_keep_their_split(spark):
     """Only single rows are joined with the split; a window's values are kept in one column."""
     table = spark.range(43).select(
