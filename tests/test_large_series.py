@@ -90,6 +90,12 @@ def test_outages_parse_readings_once(one_point):
     assert all("reading-hours" in f for f in found.inputFiles()) and found.inputFiles()
 
 
+def test_readings_of_a_partition_are_sorted_not_hashed(one_point):
+    """A hash table of nearly all readings takes several times the memory of a sort."""
+    reduced = plan(ingest.clean_readings(one_point)).split("== Physical Plan ==")[1]
+    assert "SortAggregate" in reduced and "HashAggregate" not in reduced
+
+
 def test_time_text_is_not_split_into_fields(one_point):
     assert "split(" not in plan(readers.point_readings(one_point))
 
