@@ -13,7 +13,7 @@ from sensorcast.operators.resample import densify_hourly, hourly_resample
 from sensorcast.plans.readings import catalog_of_points
 from sensorcast.sources import ingest
 from sensorcast.session import materialize
-from sensorcast.sources.tables import read_table
+from sensorcast.sources.tables import read_table, tasks_for
 
 SERIES_KEYS = ["site_id", "point"]
 TRAILING_HOURS = 24
@@ -22,8 +22,9 @@ TRAILING_MIN_VALUES = 8
 
 def point_series(spark: SparkSession, base_dir: str) -> DataFrame:
     """Densified hourly series of every point: site_id, point, hour, value, filled."""
-    readings = ingest.clean_readings(read_table(spark, base_dir, "point_log"))
-    return densify_hourly(hourly_resample(readings)).withColumnRenamed("mean_value", "value")
+    log = read_table(spark, base_dir, "point_log")
+    hourly = hourly_resample(ingest.clean_readings(log))
+    return densify_hourly(hourly, tasks_for(spark, log.count())).withColumnRenamed("mean_value", "value")
 
 
 def forward_fill(spark: SparkSession, base_dir: str, limit: int = 6) -> DataFrame:

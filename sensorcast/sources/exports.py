@@ -79,7 +79,7 @@ def _observations(source: str, rows: DataFrame) -> DataFrame:
     record = REQUIRED[source][0]
     rows = rows.withColumns({c: F.col(c).cast("long") for c in (record, "site_id")})
     if source == "point_log":
-        long = ingest.clean_readings(rows).select("site_id", record, "ts", F.col("point").alias("feature"), "value")
+        long = ingest.latest_readings(ingest.numeric_readings(rows)).select("site_id", record, "ts", F.col("point").alias("feature"), "value")
     else:
         typed = READERS[source](rows)
         values = F.array(*(F.struct(F.lit(c).alias("feature"), F.col(c).alias("value"))

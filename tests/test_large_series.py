@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from sensorcast.operators import fill
 from sensorcast.operators.outages import outages
-from sensorcast.plans import training
-from sensorcast.sources import exports, ingest, readers
+from sensorcast.plans import series, training
+from sensorcast.sources import exports, ingest, readers, tables
 from sensorcast.streaming import hourly, upsert
 
 LOG = "row_id long, site_id long, logged_at string, object_name string, object_value string"
@@ -96,6 +96,30 @@ def test_readings_of_a_partition_are_sorted_not_hashed(one_point):
     assert "SortAggregate" in reduced and "HashAggregate" not in reduced
 
 
+@pytest.fixture
+def twenty_rows_a_task(one_point, spark, monkeypatch):
+    """Tasks are sized as for a large export, and Spark may join small ones."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    monkeypatch.setattr(tables, "ROWS_PER_TASK", 20)
+
+
+def test_tasks_hold_a_bounded_number_of_readings(one_point, twenty_rows_a_task, spark, tmp_path):
+    one_point.write.parquet(f"{tmp_path}/log")
+    found = ingest.clean_readings(spark.read.parquet(f"{tmp_path}/log"))
+    assert found.count() == 24 * 12
+    assert found.select(F.spark_partition_id()).distinct().count() > 8
+
+
+@pytest.mark.parametrize("job", [series.forward_fill])
+def test_tasks_hold_a_bounded_number_of_series(one_point, twenty_rows_a_task, spark, tmp_path, job):
+    points = spark.range(40).select(F.col("id").alias("p"))
+    one_point.where("row_id % 48 = 0").crossJoin(points).withColumn("object_name", F.format_string("P%d", "p")).drop(
+        "p").write.parquet(f"{tmp_path}/point_log.parquet")
+    found = job(spark, str(tmp_path))
+    assert found.count() == 40 * 21
+    assert found.select(F.spark_partition_id()).distinct().count() > 6
+
+
 def test_time_text_is_not_split_into_fields(one_point):
     assert "split(" not in plan(readers.point_readings(one_point))
 
