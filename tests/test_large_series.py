@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sensorcast.operators import fill
 from sensorcast.operators.outages import outages
-from sensorcast.plans import series, training
+from sensorcast.plans import readings, series, training
 from sensorcast.sources import exports, ingest, readers, tables
 from sensorcast.streaming import hourly, upsert
 
@@ -110,7 +110,7 @@ def test_tasks_hold_a_bounded_number_of_readings(one_point, twenty_rows_a_task,
     assert found.select(F.spark_partition_id()).distinct().count() > 8
 
 
-@pytest.mark.parametrize("job", [series.forward_fill])
+@pytest.mark.parametrize("job", [series.forward_fill, readings.densify_hourly])
 def test_tasks_hold_a_bounded_number_of_series(one_point, twenty_rows_a_task, spark, tmp_path, job):
     points = spark.range(40).select(F.col("id").alias("p"))
     one_point.where("row_id % 48 = 0").crossJoin(points).withColumn("object_name", F.format_string("P%d", "p")).drop(
