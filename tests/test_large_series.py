@@ -1,13 +1,14 @@
 """Jobs on long series and many readings keep their results and spread or bound their work."""
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from sensorcast.operators import fill
+from sensorcast.operators import align, fill
 from sensorcast.operators.outages import outages
-from sensorcast.plans import readings, series, training
+from sensorcast.plans import raw_training, readings, series, training
 from sensorcast.sources import exports, ingest, readers, tables
 from sensorcast.streaming import hourly, upsert
 
@@ -120,6 +121,22 @@ def test_tasks_hold_a_bounded_number_of_series(one_point, twenty_rows_a_task, sp
     assert found.select(F.spark_partition_id()).distinct().count() > 6
 
 
+def test_aligned_series_are_shuffled_once(one_point, spark, tmp_path):
+    """The grid's empty hours are made after the shuffle, and lags and means use the series as they were aligned."""
+    log = one_point.where("row_id % 12 = 0 and row_id < 60 or row_id = 240").withColumn(
+        "object_name", F.explode(F.array(F.lit("P"), F.lit("target"))))
+    log.write.parquet(f"{tmp_path}/log")
+    hours = align.source_hours({"point_log": spark.read.parquet(f"{tmp_path}/log")})
+    targets = spark.createDataFrame([(1, "P")], "site_id long, point string")
+    hours.values, hours.features = (raw_training.name_target(f, targets) for f in (hours.values, hours.features))
+    cells = raw_training.input_cells(align.hourly_dataset(hours), 21)
+    shuffles = re.findall(r"Exchange hashpartitioning\(site_id#\d+L, source", plan(cells).split("== Physical Plan ==")[1])
+    assert len(shuffles) == 1
+    found = {(r.feature, r.ts.hour): r.x[:3] for r in cells.collect()}
+    assert len(found) == 2 * 21 and {f for f, _ in found} == {"target", "target_"}
+    assert found["target", 4] == [48.0, 36.0, 24.0] and found["target", 20] == [240.0, None, None]
+
+
 def test_time_text_is_not_split_into_fields(one_point):
     assert "split(" not in plan(readers.point_readings(one_point))
 
